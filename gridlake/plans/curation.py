@@ -221,3 +221,23 @@ FANOUT_CONSISTENCY_SQL = """SELECT region_id, try_cast(date AS DATE) AS date, in
  count(DISTINCT (avg_demand_mwh, max_demand_mwh, min_demand_mwh, hours_collected)) AS variants
 FROM raw_energy GROUP BY region_id, date, ingested_at
 HAVING count(DISTINCT (avg_demand_mwh, max_demand_mwh, min_demand_mwh, hours_collected)) > 1"""
+
+
+def incremental_scan(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Weather and energy records whose date text lies in ``[start, end]`` (default: the
+    whole landed span), labelled by feed. The range is pushed into both Parquet scans."""
+    rw = read_table(spark, root, "raw_weather")
+    re_ = read_table(spark, root, "raw_energy")
+    if start is None or end is None:
+        from gridlake.plans.common import date_span
+        start, end = date_span((rw, parse_date("date")), (re_, parse_date("date")))
+    if start is None or start > end:
+        start, end = dt.date(1, 1, 2), dt.date(1, 1, 1)
+    cols = ["city", parse_date("date").alias("date"), "ingested_at"]
+    w = curate.text_date_range(rw, start, end).select(F.lit("weather").alias("feed"), *cols)
+    e = curate.text_date_range(re_, start, end).select(F.lit("energy").alias("feed"), *cols)
+    return w.unionByName(e)
+
+
+INCREMENTAL_SCAN_SQL = """SELECT 'weather' AS feed, city, try_cast(date AS DATE) AS date, ingested_at FROM raw_weather
+UNION ALL SELECT 'energy', city, try_cast(date AS DATE), ingested_at FROM raw_energy"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.dates import parse_date
 from gridlake.operators import weather
+from gridlake.plans.backfill import WEATHER, pending_dates_of
 from gridlake.plans.common import date_span
 from gridlake.sources.tables import read_table
 
@@ -95,3 +96,20 @@ SELECT r.city, r.date, any_value(temp_max_f) AS temp_max_f, any_value(temp_min_f
  any_value(windspeed_max_kmh) AS windspeed_max_kmh, any_value(fetched_at) AS ingested_at
 FROM inrange r JOIN win w ON r.city = w.city AND r.date = w.date AND r.request_id = w.request_id
 GROUP BY r.city, r.date"""
+
+
+def pending_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded weather records of dates still pending for the weather feed."""
+    dec = weather.decode_weather(read_table(spark, root, "weather_bodies"))
+    lo, hi = date_span((dec, F.col("date")))
+    pend = pending_dates_of(spark, read_table(spark, root, "raw_weather"),
+                            read_table(spark, root, "raw_energy"), lo, hi) \
+        .where(F.col("feed") == WEATHER).select("date")
+    return dec.join(pend, "date", "left_semi").select(
+        "request_id", "city", "date", *weather.MEASURE_COLUMNS.values())
+
+
+PENDING_ROWS_SQL = f"""WITH {DECODED_SQL}
+SELECT request_id, city, date, temp_max_f, temp_min_f, temp_mean_f, precipitation_mm, windspeed_max_kmh
+FROM decoded WHERE date IS NOT NULL AND date NOT IN (SELECT try_cast(date AS DATE) FROM raw_weather
+ WHERE try_cast(date AS DATE) IS NOT NULL)"""
