@@ -50,7 +50,8 @@ def weather_demand_join(raw_weather: DataFrame, raw_energy: DataFrame) -> DataFr
     """
     w = clean_weather(raw_weather, keep_text_date=True).drop("date")
     e = clean_energy(raw_energy, keep_text_date=True).drop("date")
-    joined = w.join(e, ["city", "date_text"], "inner")
+    # Both sides are fact tables that grow with the data: never broadcast one of them.
+    joined = w.join(e.hint("merge"), ["city", "date_text"], "inner")
     return joined.select(F.col("city"), parse_date("date_text").alias("date"),
                          *[F.col(c) for c in JOINED_COLUMNS[2:]])
 

@@ -161,8 +161,8 @@ def unmatched_city_days(raw_weather: DataFrame, raw_energy: DataFrame) -> DataFr
     """Per feed and city, cleaned rows whose exact city-date has no partner in the other feed."""
     w = raw_weather.where(F.col("temp_mean_f").isNotNull()).select("city", "date")
     e = raw_energy.where(F.col("avg_demand_mwh").isNotNull()).select("city", "date")
-    w_only = w.join(e.distinct(), ["city", "date"], "left_anti").withColumn("feed", F.lit("weather"))
-    e_only = e.join(w.distinct(), ["city", "date"], "left_anti").withColumn("feed", F.lit("energy"))
+    w_only = w.join(e.distinct().hint("merge"), ["city", "date"], "left_anti").withColumn("feed", F.lit("weather"))
+    e_only = e.join(w.distinct().hint("merge"), ["city", "date"], "left_anti").withColumn("feed", F.lit("energy"))
     return w_only.unionByName(e_only).groupBy("feed", "city").agg(
         F.count(F.lit(1)).alias("unmatched_rows"),
         F.count_distinct("date").alias("unmatched_dates"))
