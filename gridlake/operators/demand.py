@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.dates import as_date
+from gridlake.functions.joins import broadcast_if_small
 from gridlake.functions.numeric import decimal_text, round_half_even
 
 # The hourly period text is a UTC hour, ``YYYY-MM-DDTHH``.
@@ -80,12 +81,14 @@ def hourly_to_daily(readings: DataFrame, with_ingested_at: bool = False) -> Data
 def region_fanout(daily: DataFrame, city_regions: DataFrame) -> DataFrame:
     """Copy each region-day's figures, undivided, to every city mapped to the region.
 
-    The map is a dimension; Spark broadcasts it when its measured size is under the
-    broadcast threshold and falls back to a shuffled join otherwise (adaptive
-    execution re-checks the size at run time).
+    The map is a dimension: it is broadcast when its estimated size is within the
+    broadcast limit, which also keeps the hot region (many cities) from landing in one
+    shuffle partition; a larger map falls back to a shuffled join that adaptive
+    execution splits when a region is skewed.
     """
     extra = [c for c in ("ingested_at",) if c in daily.columns]
-    joined = daily.join(city_regions.select("city", "region_id"), "region_id", "inner")
+    cmap = broadcast_if_small(city_regions.select("city", "region_id"))
+    joined = daily.join(cmap, "region_id", "inner")
     return joined.select("city", "region_id", "date", "avg_demand_mwh", "max_demand_mwh",
                          "min_demand_mwh", "hours_collected", *extra)
 
@@ -127,7 +130,8 @@ def skipped_cities(readings: DataFrame, city_regions: DataFrame, start, end) ->
                               period_date().alias("date")).distinct()
     expected = _regions_by_day(city_regions.select("region_id").distinct(), start, end)
     missing = expected.join(present, ["region_id", "date"], "left_anti")
-    return missing.join(city_regions.select("city", "region_id"), "region_id", "inner") \
+    cmap = broadcast_if_small(city_regions.select("city", "region_id"))
+    return missing.join(cmap, "region_id", "inner") \
         .select("date", "city", "region_id")
 
 

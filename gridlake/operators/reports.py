@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions import labels
+from gridlake.functions.joins import broadcast_if_small
 from gridlake.functions.numeric import exact_mean, mean_double, round_half_away
 from gridlake.operators.curate import temp_range
 
@@ -180,6 +181,22 @@ def demand_spike_days(joined: DataFrame, threshold: float = 2.0) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
     stats = stats.where((F.col("n") >= 2) & (F.col("season_sd") > 0))
     z = (F.col("avg_demand_mwh") - F.col("season_mean")) / F.col("season_sd")
-    return (rows.join(stats, ["city", "season"], "inner")
+    return (rows.join(broadcast_if_small(stats), ["city", "season"], "inner")
             .select("city", "date", "season", "avg_demand_mwh", "season_mean", z.alias("z"))
             .where(F.col("z") >= threshold))
+
+
+def degree_days_monthly(clean_weather: DataFrame, base_f: float = 65.0) -> DataFrame:
+    """Heating and cooling degree days per city and month, from cleaned weather records.
+
+    A day's heating degree days are ``max(0, base - mean)`` and its cooling degree days
+    ``max(0, mean - base)``; the month's figures are their sums over its records
+    (repeats counted), the usual input to weather-normalised demand.
+    """
+    m = F.col("temp_mean_f").try_cast("decimal(30,10)")
+    base = F.lit(base_f).cast("decimal(30,10)")
+    return clean_weather.groupBy("city", F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum(F.greatest(F.lit(0).cast("decimal(30,10)"), base - m)).cast("double").alias("hdd"),
+        F.sum(F.greatest(F.lit(0).cast("decimal(30,10)"), m - base)).cast("double").alias("cdd"),
+        F.avg(m).cast("double").alias("avg_temp_f"))

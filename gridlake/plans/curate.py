@@ -62,6 +62,8 @@ def curate_range_job(spark: SparkSession, raw_weather: DataFrame, raw_energy: Da
                 log.warning("quality warning: %s found %d", r["check"], r["violations"])
         if failed is not None:
             log.error("hard quality check failed: %s; nothing written", failed)
+            for row in offenders(rows, failed, min_rows):
+                log.error("  offender: %s", row.asDict())
             empty = spark.createDataFrame([], schemas.CURATED)
             return CurateResult(empty, report, counts, failed, None)
         curated_io.write_curated(rows, curated_path)
@@ -73,6 +75,19 @@ def curate_range_job(spark: SparkSession, raw_weather: DataFrame, raw_energy: Da
     return CurateResult(back, report, counts, None, name)
 
 
+def offenders(rows: DataFrame, check: str, min_rows: int = quality.THIN_DATE_MIN_ROWS,
+              n: int = 10) -> list:
+    """Up to ``n`` offending rows of one check, for the job log (thin dates: the thinnest)."""
+    found = {
+        "duplicate_keys": lambda: quality.dq_duplicate_keys(rows).orderBy("city", "date"),
+        "incomplete_hours": lambda: quality.dq_incomplete_hours(rows).orderBy("city", "date"),
+        "temperature_range": lambda: quality.dq_temperature_range(rows).orderBy("city", "date"),
+        "demand_range": lambda: quality.dq_demand_range(rows).orderBy("city", "date"),
+        "thin_dates": lambda: quality.dq_thin_dates(rows, min_rows).orderBy("rows", "date"),
+    }[check]()
+    return found.limit(n).collect()
+
+
 def curate_range(spark: SparkSession, root: str, start=None, end=None,
                  lake: Lake | None = None) -> DataFrame:
     """Curate the whole landed span (or ``[start, end]``) of the stored raw tables into a

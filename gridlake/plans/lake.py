@@ -85,5 +85,5 @@ def landed_with(spark: SparkSession, stored: DataFrame, lake: Lake, feed: str) -
 
 def write_partitioned(df: DataFrame, path: str, key: str) -> None:
     """Parquet write replacing only the ``key`` partitions present in ``df``."""
-    (df.repartition(key).write.mode("overwrite")
+    (df.hint("rebalance", key).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))

@@ -204,3 +204,17 @@ def demand_temperature_model(spark: SparkSession, root: str) -> DataFrame:
 def balance_point_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Per region: the temperature at which demand is lowest (two-sided linear fit)."""
     return models.balance_point_temperature(joined_rows(spark, root))
+
+
+def degree_days_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly heating and cooling degree days (base 65 °F) per city."""
+    from gridlake.operators.curate import clean_weather
+    from gridlake.sources.tables import read_table
+    return reports.degree_days_monthly(clean_weather(read_table(spark, root, "raw_weather")))
+
+
+DEGREE_DAYS_MONTHLY_SQL = f"""SELECT city, strftime(try_cast(date AS DATE), '%Y-%m') AS month, count(*) AS days,
+ sum(greatest(0, 65 - temp_mean_f::DECIMAL(30,10)))::DOUBLE AS hdd,
+ sum(greatest(0, temp_mean_f::DECIMAL(30,10) - 65))::DOUBLE AS cdd,
+ {sql_mean('temp_mean_f')} AS avg_temp_f
+FROM raw_weather WHERE temp_mean_f IS NOT NULL GROUP BY ALL"""

@@ -33,7 +33,7 @@ def _batch_writer(out_path: str):
         spark = batch.sparkSession
         keyed = batch.withColumn("date", demand.period_date()).withColumn("batch_id", F.lit(batch_id))
         # Replaying a batch overwrites its own (date, batch_id) partitions.
-        (keyed.repartition("date").write.mode("overwrite")
+        (keyed.hint("rebalance", "date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", "batch_id").parquet(log_path))
         touched = [r["date"] for r in keyed.select("date").distinct().collect()
@@ -43,7 +43,7 @@ def _batch_writer(out_path: str):
         readings = (spark.read.schema(LOG_SCHEMA).parquet(log_path)
                     .where(F.col("date").isin(touched)).drop("date", "batch_id"))
         daily = demand.hourly_to_daily(readings)
-        (daily.select(*[f.name for f in OUTPUT.fields]).repartition("date")
+        (daily.select(*[f.name for f in OUTPUT.fields]).hint("rebalance", "date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(table_path))
 

@@ -42,7 +42,7 @@ def _batch_writer(out_path: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cand = _candidates(batch).withColumn("batch_id", F.lit(batch_id))
-        (cand.repartition("date").write.mode("overwrite")
+        (cand.hint("rebalance", "date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", "batch_id").parquet(log_path))
         touched = [r["date"] for r in cand.select("date").distinct().collect()]
