@@ -158,11 +158,16 @@ def landed_dates(raw: DataFrame) -> DataFrame:
 
 
 def unmatched_city_days(raw_weather: DataFrame, raw_energy: DataFrame) -> DataFrame:
-    """Per feed and city, cleaned rows whose exact city-date has no partner in the other feed."""
-    w = raw_weather.where(F.col("temp_mean_f").isNotNull()).select("city", "date")
-    e = raw_energy.where(F.col("avg_demand_mwh").isNotNull()).select("city", "date")
-    w_only = w.join(e.distinct().hint("merge"), ["city", "date"], "left_anti").withColumn("feed", F.lit("weather"))
-    e_only = e.join(w.distinct().hint("merge"), ["city", "date"], "left_anti").withColumn("feed", F.lit("energy"))
-    return w_only.unionByName(e_only).groupBy("feed", "city").agg(
-        F.count(F.lit(1)).alias("unmatched_rows"),
-        F.count_distinct("date").alias("unmatched_dates"))
+    """Per feed and city, cleaned rows whose exact city-date has no partner in the other feed.
+
+    Both feeds are tagged and grouped once by ``(city, date)``: a key seen in only one
+    feed is unmatched, with that feed's row count. One shuffle, no anti-joins.
+    """
+    w = raw_weather.where(F.col("temp_mean_f").isNotNull()).select("city", "date", F.lit(1).alias("w"), F.lit(0).alias("e"))
+    e = raw_energy.where(F.col("avg_demand_mwh").isNotNull()).select("city", "date", F.lit(0).alias("w"), F.lit(1).alias("e"))
+    keys = w.unionByName(e).groupBy("city", "date").agg(F.sum("w").alias("w"), F.sum("e").alias("e"))
+    lonely = keys.where((F.col("w") == 0) | (F.col("e") == 0)).select(
+        "city", "date", F.when(F.col("e") == 0, "weather").otherwise("energy").alias("feed"),
+        F.greatest("w", "e").alias("n"))
+    return lonely.groupBy("feed", "city").agg(
+        F.sum("n").alias("unmatched_rows"), F.count_distinct("date").alias("unmatched_dates"))
