@@ -130,3 +130,29 @@ def balance_point_temperature(joined: DataFrame, low_f: float = 40.0, high_f: fl
     return (chosen.join(days, "region_id").where(F.col("days") >= min_days)
             .select("region_id", F.col("m.t").alias("balance_f"), F.col("m.a").alias("a"),
                     F.col("m.b").alias("b"), F.col("m.c").alias("c"), F.col("m.sse").alias("sse")))
+
+
+def demand_forecast_backtest(joined: DataFrame, cutoff, base_f: float = BASE_TEMP_F) -> DataFrame:
+    """Held-out accuracy of the degree-day model per region.
+
+    The model is fitted on region-days before ``cutoff`` and scored on the region-days
+    from ``cutoff`` on: mean absolute error, mean absolute percentage error (over days
+    with non-zero demand) and the bias (mean of prediction minus actual). Regions whose
+    training fit is rank-deficient, or that have no held-out day, give no row.
+    """
+    rd = (region_days(joined)
+          .withColumn("hdd", F.greatest(F.lit(0.0), F.lit(base_f) - F.col("temp")))
+          .withColumn("cdd", F.greatest(F.lit(0.0), F.col("temp") - F.lit(base_f))))
+    before = F.col("date") < F.lit(cutoff).cast("date")
+    fit = _solve(_sums(rd.where(before), ["region_id"], "hdd", "cdd", "demand"))
+    fit = fit.where(F.col("full_rank") & (F.col("n") >= 3)).select(
+        "region_id", F.col("n").cast("long").alias("train_days"),
+        F.col("a").alias("base"), F.col("b").alias("heat"), F.col("c").alias("cool"))
+    test = rd.where(~before).join(fit, "region_id", "inner")
+    pred = F.col("base") + F.col("heat") * F.col("hdd") + F.col("cool") * F.col("cdd")
+    err = pred - F.col("demand")
+    return test.groupBy("region_id", "train_days").agg(
+        F.count(F.lit(1)).alias("test_days"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(F.when(F.col("demand") != 0, F.abs(err) / F.abs(F.col("demand")))).alias("mape"),
+        F.avg(err).alias("bias"))

@@ -218,3 +218,15 @@ DEGREE_DAYS_MONTHLY_SQL = f"""SELECT city, strftime(try_cast(date AS DATE), '%Y-
  sum(greatest(0, temp_mean_f::DECIMAL(30,10) - 65))::DOUBLE AS cdd,
  {sql_mean('temp_mean_f')} AS avg_temp_f
 FROM raw_weather WHERE temp_mean_f IS NOT NULL GROUP BY ALL"""
+
+
+def demand_forecast_backtest(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+    """Degree-day model fitted on the first 80 % of the joined span, scored on the rest."""
+    import datetime as dt
+
+    from gridlake.plans.common import date_span
+    joined = joined_rows(spark, root)
+    if cutoff is None:
+        lo, hi = date_span((joined, "date"))
+        cutoff = lo + dt.timedelta(days=int((hi - lo).days * 0.8)) if lo else dt.date(1, 1, 1)
+    return models.demand_forecast_backtest(joined, cutoff)

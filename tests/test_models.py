@@ -98,3 +98,29 @@ def test_duration_quantiles_are_within_one_percent_of_rank(spark, data_dir):
         assert r.rows == len(v)
         for q, x in ((0.5, r.p50_ms), (0.9, r.p90_ms), (0.99, r.p99_ms)):
             assert x in v and _within_rank(v, x, q)
+
+
+def test_forecast_backtest_matches_numpy(spark, data_dir):
+    import datetime as dt
+    from gridlake.operators import models as m
+    joined = common.joined_rows(spark, os.path.join(data_dir, "sf0.01"))
+    cutoff = dt.date(2025, 1, 1)
+    got = {r.region_id: r for r in m.demand_forecast_backtest(joined, cutoff).collect()}
+    pts = {}
+    for r in m.region_days(joined).collect():
+        pts.setdefault(r.region_id, []).append((r.date, r.temp, r.demand))
+    assert got
+    for region, rows in pts.items():
+        tr = [(t, y) for d, t, y in rows if d < cutoff]
+        te = [(t, y) for d, t, y in rows if d >= cutoff]
+        feats = lambda ps: np.column_stack([np.ones(len(ps)), [max(0, 65 - t) for t, _ in ps],
+                                            [max(0, t - 65) for t, _ in ps]])
+        if len(tr) < 3 or np.linalg.matrix_rank(feats(tr)) < 3 or not te:
+            assert region not in got
+            continue
+        coef, _ = _fit(feats(tr), np.array([y for _, y in tr]))
+        err = feats(te) @ coef - np.array([y for _, y in te])
+        r = got[region]
+        assert r.test_days == len(te) and r.train_days == len(tr)
+        assert math.isclose(r.mae, float(np.abs(err).mean()), rel_tol=1e-6)
+        assert math.isclose(r.bias, float(err.mean()), rel_tol=1e-6, abs_tol=1e-6)
