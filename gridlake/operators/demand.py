@@ -42,16 +42,19 @@ def decode_demand(readings: DataFrame) -> DataFrame:
 def current_readings(readings: DataFrame) -> DataFrame:
     """For each respondent and period, the row(s) of the latest fetch, repeats once.
 
-    The data is shuffled once on ``(respondent, date)``; the latest-fetch window, the
-    de-duplication and a following daily rollup all reuse that partitioning. A hot
-    region spreads over its days, so no task holds more than one region-day group.
+    One aggregation per respondent, period and type keeps the latest fetch's value.
+    Its map-side partial aggregation collapses exact copies and superseded fetches
+    before anything is shuffled, so an hour fetched or copied very many times never
+    piles up in one task. A window over the (tiny) per-type rows then keeps the types
+    present at the hour's latest fetch.
     """
-    df = (readings.withColumn("date", period_date())
-          .repartition("respondent", "date"))
+    keyed = readings.withColumn("date", period_date())
+    per_type = keyed.groupBy("respondent", "date", "period", "type").agg(
+        F.max("fetched_at").alias("fetched_at"),
+        F.max_by("value", "fetched_at").alias("value"))
     latest = F.max("fetched_at").over(Window.partitionBy("respondent", "date", "period"))
-    return (df.withColumn("_latest", latest)
-            .where(F.col("fetched_at") == F.col("_latest")).drop("_latest")
-            .dropDuplicates(["respondent", "date", "period", "type", "fetched_at"]))
+    return (per_type.withColumn("_latest", latest)
+            .where(F.col("fetched_at") == F.col("_latest")).drop("_latest"))
 
 
 def counted_values(readings: DataFrame) -> DataFrame:
