@@ -41,3 +41,16 @@ def test_run_alerts_stream_alerts_once(spark, data_dir, scratch):
     g = [tuple(x) for x in got.collect()]
     assert len(g) == len(set(g))
     assert sorted(g) == sorted(map(tuple, want.collect()))
+
+
+def test_weather_landing_stream_survives_restart(spark, data_dir, scratch):
+    from gridlake.operators import weather
+    from gridlake.streaming import weather_landing
+    b = read_table(spark, os.path.join(data_dir, "sf0.001"), "weather_bodies")
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    _arrive(b.where(F.col("fetched_at") < "2025-12-15"), "fetched_at", src, 2)
+    weather_landing.run_weather_landing(spark, src, out, ck)
+    _arrive(b.where(F.col("fetched_at") >= "2025-12-15"), "fetched_at", src, 2)
+    got = weather_landing.run_weather_landing(spark, src, out, ck)
+    want = weather.weather_records(b)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
