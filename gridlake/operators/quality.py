@@ -171,3 +171,24 @@ def unmatched_city_days(raw_weather: DataFrame, raw_energy: DataFrame) -> DataFr
         F.greatest("w", "e").alias("n"))
     return lonely.groupBy("feed", "city").agg(
         F.sum("n").alias("unmatched_rows"), F.count_distinct("date").alias("unmatched_dates"))
+
+
+def feed_freshness(raw_weather: DataFrame, raw_energy: DataFrame, on_time_days: int = 1) -> DataFrame:
+    """Per feed and month of the data date: how soon dates first landed.
+
+    A date's lag is the calendar day of its first landing minus the date. Per feed and
+    month: the number of landed dates, the share landed within ``on_time_days``, and
+    the median, 90th percentile and largest lag. The percentiles are exact; Spark keeps
+    one counter per distinct lag, and lags take few distinct values.
+    """
+    rows = _feeds(raw_weather, raw_energy, "date", "ingested_at")
+    first = rows.groupBy("feed", "date").agg(F.min("ingested_at").alias("first_ingested_at"))
+    lag = F.datediff(parse_date(F.substring("first_ingested_at", 1, 10)), parse_date("date"))
+    dated = first.select("feed", F.date_format(parse_date("date"), "yyyy-MM").alias("month"),
+                         lag.alias("lag")).where(F.col("month").isNotNull())
+    return dated.groupBy("feed", "month").agg(
+        F.count(F.lit(1)).alias("dates"),
+        (F.count_if(F.col("lag") <= on_time_days) / F.count(F.lit(1))).alias("on_time_share"),
+        F.percentile("lag", 0.5).alias("median_lag_days"),
+        F.percentile("lag", 0.9).alias("p90_lag_days"),
+        F.max("lag").cast("int").alias("max_lag_days"))

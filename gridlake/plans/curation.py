@@ -241,3 +241,19 @@ def incremental_scan(spark: SparkSession, root: str, start=None, end=None) -> Da
 
 INCREMENTAL_SCAN_SQL = """SELECT 'weather' AS feed, city, try_cast(date AS DATE) AS date, ingested_at FROM raw_weather
 UNION ALL SELECT 'energy', city, try_cast(date AS DATE), ingested_at FROM raw_energy"""
+
+
+def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and month, how soon dates first landed (share on time, lag percentiles)."""
+    return quality.feed_freshness(read_table(spark, root, "raw_weather"),
+                                  read_table(spark, root, "raw_energy"))
+
+
+FEED_FRESHNESS_SQL = """WITH r AS (SELECT 'weather' AS feed, date, ingested_at FROM raw_weather
+  UNION ALL SELECT 'energy', date, ingested_at FROM raw_energy),
+ f AS (SELECT feed, date, min(ingested_at) AS first_ingested_at FROM r GROUP BY ALL),
+ l AS (SELECT feed, strftime(try_cast(date AS DATE), '%Y-%m') AS month,
+  date_diff('day', try_cast(date AS DATE), try_cast(substr(first_ingested_at, 1, 10) AS DATE)) AS lag FROM f)
+SELECT feed, month, count(*) AS dates, count(*) FILTER (WHERE lag <= 1) / count(*) AS on_time_share,
+ quantile_cont(lag, 0.5) AS median_lag_days, quantile_cont(lag, 0.9) AS p90_lag_days, max(lag)::INT AS max_lag_days
+FROM l WHERE month IS NOT NULL GROUP BY ALL"""
