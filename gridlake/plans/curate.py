@@ -52,8 +52,9 @@ def curate_range_job(spark: SparkSession, raw_weather: DataFrame, raw_energy: Da
     joined = curate.in_date_range(curate.weather_demand_join(w, e), start, end)
     rows = curate.with_curated_columns(joined, clock).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        report_df = quality.dq_report(rows, min_rows)
-        report = report_df.collect()
+        report = quality.dq_report(rows, min_rows).collect()
+        # The five report rows are already on the driver: count warnings from them.
+        report_df = spark.createDataFrame(report)
         counts = {r["stage"]: r["rows"] for r in
                   quality.stage_counts(w, e, rows, report_df).collect()}
         failed = quality.first_hard_failure(report)
