@@ -177,3 +177,23 @@ def demand_quantiles_approx(readings: DataFrame, accuracy: int = 10000) -> DataF
         F.percentile_approx("v", 0.5, accuracy).alias("p50"),
         F.percentile_approx("v", 0.9, accuracy).alias("p90"),
         F.percentile_approx("v", 0.99, accuracy).alias("p99"))
+
+
+def peak_hour_shift(readings: DataFrame) -> DataFrame:
+    """Per region, season and hour: on how many days the day's demand peaked at that hour.
+
+    Each region-day's peak is its hour with the largest current value (the earliest
+    such hour on a tie); days are pooled by meteorological season. ``share`` is the
+    fraction of the region's days in that season.
+    """
+    from gridlake.functions.labels import season
+    vals = counted_values(readings)
+    peaks = vals.groupBy("respondent", "date").agg(
+        F.max_by("hour", F.struct(F.col("value"), -F.col("hour"))).alias("hour"))
+    counts = peaks.groupBy("respondent", season("date").alias("season"), "hour") \
+        .agg(F.count(F.lit(1)).alias("days"))
+    # At most 24 rows per region and season: a window over the aggregate is cheap.
+    total = F.sum("days").over(Window.partitionBy("respondent", "season"))
+    return counts.select(F.col("respondent").alias("region_id"), "season",
+                         F.col("hour").cast("int").alias("hour"), "days",
+                         (F.col("days") / total).alias("share"))

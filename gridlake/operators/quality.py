@@ -192,3 +192,28 @@ def feed_freshness(raw_weather: DataFrame, raw_energy: DataFrame, on_time_days:
         F.percentile("lag", 0.5).alias("median_lag_days"),
         F.percentile("lag", 0.9).alias("p90_lag_days"),
         F.max("lag").cast("int").alias("max_lag_days"))
+
+
+def weather_gaps(raw_weather: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per listed city, runs of consecutive days with no landed weather inside the span
+    of landed weather dates: ``gap_start``, ``gap_end`` and ``days``.
+
+    Landed days are reduced to one row per city and date before the window, so a city
+    holds at most one row per calendar day in its partition.
+    """
+    landed = raw_weather.select("city", parse_date("date").alias("date")) \
+        .where(F.col("date").isNotNull()).distinct()
+    span = landed.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    lo, hi = span.first()
+    if lo is None:
+        return landed.select("city", F.col("date").alias("gap_start"),
+                             F.col("date").alias("gap_end"), F.lit(0).alias("days")).where(F.lit(False))
+    listed = cities.select("city").distinct()
+    # Sentinels one day outside the span close the leading and trailing gaps.
+    edges = listed.select("city", F.explode(F.array(F.lit(lo) - 1, F.lit(hi) + 1)).alias("date"))
+    days = landed.join(listed, "city", "left_semi").unionByName(edges)
+    prev = F.lag("date").over(Window.partitionBy("city").orderBy("date"))
+    gaps = days.withColumn("prev", prev).where(F.datediff("date", "prev") > 1)
+    return gaps.select("city", F.date_add("prev", 1).alias("gap_start"),
+                       F.date_sub("date", 1).alias("gap_end"),
+                       (F.datediff("date", "prev") - 1).alias("days"))

@@ -257,3 +257,19 @@ FEED_FRESHNESS_SQL = """WITH r AS (SELECT 'weather' AS feed, date, ingested_at F
 SELECT feed, month, count(*) AS dates, count(*) FILTER (WHERE lag <= 1) / count(*) AS on_time_share,
  quantile_cont(lag, 0.5) AS median_lag_days, quantile_cont(lag, 0.9) AS p90_lag_days, max(lag)::INT AS max_lag_days
 FROM l WHERE month IS NOT NULL GROUP BY ALL"""
+
+
+def weather_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed city, runs of days with no landed weather."""
+    return quality.weather_gaps(read_table(spark, root, "raw_weather"), read_table(spark, root, "cities"))
+
+
+WEATHER_GAPS_SQL = """WITH l AS (SELECT DISTINCT city, try_cast(date AS DATE) AS date FROM raw_weather
+  WHERE try_cast(date AS DATE) IS NOT NULL),
+ s AS (SELECT min(date) AS lo, max(date) AS hi FROM l),
+ c AS (SELECT DISTINCT city FROM cities),
+ d AS (SELECT l.city, l.date FROM l JOIN c USING (city)
+  UNION ALL SELECT city, lo - 1 FROM c, s UNION ALL SELECT city, hi + 1 FROM c, s),
+ p AS (SELECT city, date, lag(date) OVER (PARTITION BY city ORDER BY date) AS prev FROM d)
+SELECT city, prev + 1 AS gap_start, date - 1 AS gap_end, (date_diff('day', prev, date) - 1)::INT AS days
+FROM p WHERE date_diff('day', prev, date) > 1"""

@@ -167,3 +167,17 @@ SELECT r.region_id, d.date, strftime(d.date, '%Y-%m-%d') || 'T00' AS start_perio
  strftime(d.date, '%Y-%m-%d') || 'T23' AS end_period, 'hourly' AS frequency, 'D' AS type,
  'period ascending' AS sort, 24 AS max_rows
 FROM (SELECT DISTINCT region_id FROM city_regions) r, days d"""
+
+
+def peak_hour_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and season, how often each hour held the day's demand peak."""
+    return demand.peak_hour_shift(read_table(spark, root, "demand_readings"))
+
+
+PEAK_HOUR_SHIFT_SQL = f"""WITH {CURRENT_SQL},
+peaks AS (SELECT respondent, ps::DATE AS date, arg_max(hour(ps), (v, -hour(ps))) AS hour
+ FROM vals WHERE v IS NOT NULL GROUP BY ALL),
+c AS (SELECT respondent AS region_id, CASE WHEN month(date) IN (12, 1, 2) THEN 'Winter'
+  WHEN month(date) IN (3, 4, 5) THEN 'Spring' WHEN month(date) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season,
+  hour::INT AS hour, count(*) AS days FROM peaks GROUP BY ALL)
+SELECT *, days / sum(days) OVER (PARTITION BY region_id, season) AS share FROM c"""
