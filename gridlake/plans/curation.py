@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridlake.functions import labels
 from gridlake.functions.dates import parse_date, partition_keys as key_columns
 from gridlake.operators import curate, quality
-from gridlake.plans.common import JOINED_SQL, RANGE_SQL, joined_rows
+from gridlake.plans.common import JOINED_SQL, RANGE_SQL, date_span, joined_rows
 from gridlake.sources.tables import read_table
 
 _J = f"WITH joined AS ({JOINED_SQL})\n"
@@ -229,7 +229,6 @@ def incremental_scan(spark: SparkSession, root: str, start=None, end=None) -> Da
     rw = read_table(spark, root, "raw_weather")
     re_ = read_table(spark, root, "raw_energy")
     if start is None or end is None:
-        from gridlake.plans.common import date_span
         start, end = date_span((rw, parse_date("date")), (re_, parse_date("date")))
     if start is None or start > end:
         start, end = dt.date(1, 1, 2), dt.date(1, 1, 1)

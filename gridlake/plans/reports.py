@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators import models, reports
+from gridlake.operators.curate import clean_weather
 from gridlake.plans.common import (BAND_SQL, JOINED_SQL, LABEL_SQL, RANGE_SQL, SEASON_SQL,
-                                   joined_rows, sql_mean, sql_round_mean, sql_round_value)
+                                   date_span, joined_rows, sql_mean, sql_round_mean,
+                                   sql_round_value)
+from gridlake.sources.tables import read_table
 
 _J = f"WITH joined AS ({JOINED_SQL})\n"
 
@@ -208,8 +213,6 @@ def balance_point_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def degree_days_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly heating and cooling degree days (base 65 °F) per city."""
-    from gridlake.operators.curate import clean_weather
-    from gridlake.sources.tables import read_table
     return reports.degree_days_monthly(clean_weather(read_table(spark, root, "raw_weather")))
 
 
@@ -222,9 +225,6 @@ FROM raw_weather WHERE temp_mean_f IS NOT NULL GROUP BY ALL"""
 
 def demand_forecast_backtest(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     """Degree-day model fitted on the first 80 % of the joined span, scored on the rest."""
-    import datetime as dt
-
-    from gridlake.plans.common import date_span
     joined = joined_rows(spark, root)
     if cutoff is None:
         lo, hi = date_span((joined, "date"))
