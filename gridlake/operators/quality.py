@@ -217,3 +217,22 @@ def weather_gaps(raw_weather: DataFrame, cities: DataFrame) -> DataFrame:
     return gaps.select("city", F.date_add("prev", 1).alias("gap_start"),
                        F.date_sub("date", 1).alias("gap_end"),
                        (F.datediff("date", "prev") - 1).alias("days"))
+
+
+def city_weather_anomalies(clean_weather: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Weather records whose mean temperature lies at least ``threshold`` sample
+    deviations from the city's mean for the same ISO week of the year (all years).
+
+    Flags unit errors such as kelvin readings before they reach the quality gate.
+    Per-group statistics are a partial aggregation joined back on ``(city, week)``;
+    groups with fewer than 3 records or no spread give no rows.
+    """
+    rows = clean_weather.select("city", "date", F.weekofyear("date").alias("week"), "temp_mean_f")
+    stats = rows.groupBy("city", "week").agg(
+        F.avg("temp_mean_f").alias("week_mean"), F.stddev_samp("temp_mean_f").alias("week_sd"),
+        F.count(F.lit(1)).alias("n"))
+    stats = stats.where((F.col("n") >= 3) & (F.col("week_sd") > 0))
+    z = (F.col("temp_mean_f") - F.col("week_mean")) / F.col("week_sd")
+    return (rows.join(stats, ["city", "week"], "inner")
+            .select("city", "date", "week", "temp_mean_f", "week_mean", z.alias("z"))
+            .where(F.abs(F.col("z")) >= threshold))

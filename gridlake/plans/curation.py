@@ -272,3 +272,17 @@ WEATHER_GAPS_SQL = """WITH l AS (SELECT DISTINCT city, try_cast(date AS DATE) AS
  p AS (SELECT city, date, lag(date) OVER (PARTITION BY city ORDER BY date) AS prev FROM d)
 SELECT city, prev + 1 AS gap_start, date - 1 AS gap_end, (date_diff('day', prev, date) - 1)::INT AS days
 FROM p WHERE date_diff('day', prev, date) > 1"""
+
+
+def city_weather_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Weather records far from the city's usual mean temperature for that week."""
+    return quality.city_weather_anomalies(curate.clean_weather(read_table(spark, root, "raw_weather")))
+
+
+CITY_WEATHER_ANOMALIES_SQL = """WITH w AS (SELECT city, try_cast(date AS DATE) AS date,
+  weekofyear(try_cast(date AS DATE)) AS week, temp_mean_f FROM raw_weather WHERE temp_mean_f IS NOT NULL),
+ g AS (SELECT city, week, avg(temp_mean_f) AS week_mean, stddev_samp(temp_mean_f) AS sd, count(*) AS n
+  FROM w GROUP BY ALL)
+SELECT w.city, w.date, w.week, w.temp_mean_f, g.week_mean, (w.temp_mean_f - g.week_mean) / g.sd AS z
+FROM w JOIN g USING (city, week)
+WHERE g.n >= 3 AND g.sd > 0 AND abs((w.temp_mean_f - g.week_mean) / g.sd) >= 3"""
