@@ -37,6 +37,18 @@ class Letters:
         return np.concatenate([codes[letter], pairs[letter[:-1] | letter[1:]], triples[letter[1:-1]]])
 
 
+def joined(texts: pd.Series, size: int = 1 << 20) -> Iterator[str]:
+    """The texts in strings of about ``size`` characters or one text, so that counting needs little memory."""
+    part, length = [], 0
+    for text in texts:
+        part.append(text)
+        length += len(text)
+        if length >= size:
+            yield " ".join(part)
+            part, length = [], 0
+    yield " ".join(part)
+
+
 def learn_profiles(docs: DataFrame, size: int = PROFILE) -> dict[str, np.ndarray]:
     """The ``size`` most frequent n-grams of every non-null ``lang``, from all rows of ``docs``.
 
@@ -46,8 +58,9 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE) -> dict[str, np.ndarray
         letters = Letters()
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
-                grams, n = np.unique(np.concatenate([letters.grams(t) for t in rows["text"]]), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
+                for text in joined(rows["text"]):
+                    grams, n = np.unique(letters.grams(text), return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
 
     counted = docs.where("lang is not null").select("lang", F.coalesce("text", F.lit("")).alias("text")) \
         .mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
