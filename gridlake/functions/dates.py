@@ -47,3 +47,8 @@ def date_spine(spark: SparkSession, start, end, name: str = "date") -> DataFrame
 def explode_days(start: Column, end: Column) -> Column:
     """Days from ``start`` to ``end`` inclusive as an array; empty when reversed or null."""
     return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
+
+
+def utc(clock: dt.datetime) -> dt.datetime:
+    """The instant that a clock shows; one without a zone shows UTC, wherever the process runs."""
+    return clock if clock.tzinfo else clock.replace(tzinfo=dt.timezone.utc)

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size of a side that is broadcast on purpose.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Shares that the rows of one key are dealt to.
+SALTS = 32
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes and operators)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def dimension_join(rows: DataFrame, dimension: DataFrame, key: str, spread: str) -> DataFrame:
+    """Inner join to a small table in which one key may hold a large share of the rows.
 
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a dimension for broadcast when its estimated size is within ``limit``.
-
-    Beyond the limit the side is left unmarked and Spark plans a shuffled join, so a
-    dimension that grows with the data never overwhelms executor memory.
+    The rows of a key are dealt to several tasks by their ``spread`` column, and the dimension
+    is copied to each, so a hot key's output is not built in one task. Spark still broadcasts
+    the dimension when its size at run time allows.
     """
-    return F.broadcast(df) if estimated_bytes(df) <= limit else df
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int"))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [key, "_salt"]).drop("_salt")

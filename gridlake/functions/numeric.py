@@ -15,6 +15,8 @@ EXACT = "decimal(30,10)"
 
 # A usable reading: optional sign, digits, optional fraction.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# A number as JSON writes it, white space around it allowed.
+NUMBER_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 
 
 def exact(col: Column | str) -> Column:
@@ -56,6 +58,15 @@ def decimal_text(col: Column | str) -> Column:
 
 
 def number(col: Column | str) -> Column:
-    """A value read as a double; anything unparseable becomes null."""
+    """A stored value as a double; anything unparseable becomes null."""
     c = F.col(col) if isinstance(col, str) else col
     return c.try_cast("double")
+
+
+def number_text(col: Column | str) -> Column:
+    """The double written in a text column in decimal or exponent form, or null.
+
+    A plain cast would also take ``12d``, ``0x1p3``, ``nan`` and ``Infinity``.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast("double"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions import labels
-from gridlake.functions.dates import parse_date, partition_keys
+from gridlake.functions.dates import parse_date, partition_keys, utc
 from gridlake.functions.numeric import exact, number
 
 WEATHER_MEASURES = ("temp_max_f", "temp_min_f", "temp_mean_f", "precipitation_mm",
@@ -68,7 +68,7 @@ def with_curated_columns(joined: DataFrame, processed_at: dt.datetime) -> DataFr
         temp_range().alias("temp_range_f"),
         labels.is_hot_day().alias("is_hot_day"),
         labels.is_cold_day().alias("is_cold_day"),
-        F.lit(processed_at).cast("timestamp").alias("processed_at"),
+        F.lit(utc(processed_at)).cast("timestamp").alias("processed_at"),
         *partition_keys("date"))
 
 
@@ -78,7 +78,7 @@ def audit_stamp(df: DataFrame, processed_at: dt.datetime, name: str = "processed
     The value is a literal, so every task writes the same instant however the work is
     split or retried.
     """
-    return df.withColumn(name, F.lit(processed_at).cast("timestamp"))
+    return df.withColumn(name, F.lit(utc(processed_at)).cast("timestamp"))
 
 
 def in_date_range(df: DataFrame, start, end, column: str = "date") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.dates import as_date
 from gridlake.functions.labels import season
-from gridlake.functions.joins import broadcast_if_small
+from gridlake.functions.joins import dimension_join
 from gridlake.functions.numeric import decimal_text, round_half_even
 
 # The hourly period text is a UTC hour, ``YYYY-MM-DDTHH``.
@@ -85,14 +85,10 @@ def hourly_to_daily(readings: DataFrame, with_ingested_at: bool = False) -> Data
 def region_fanout(daily: DataFrame, city_regions: DataFrame) -> DataFrame:
     """Copy each region-day's figures, undivided, to every city mapped to the region.
 
-    The map is a dimension: it is broadcast when its estimated size is within the
-    broadcast limit, which also keeps the hot region (many cities) from landing in one
-    shuffle partition; a larger map falls back to a shuffled join that adaptive
-    execution splits when a region is skewed.
+    One region may hold a large share of the cities; its days are dealt to several tasks.
     """
     extra = [c for c in ("ingested_at",) if c in daily.columns]
-    cmap = broadcast_if_small(city_regions.select("city", "region_id"))
-    joined = daily.join(cmap, "region_id", "inner")
+    joined = dimension_join(daily, city_regions.select("city", "region_id"), "region_id", "date")
     return joined.select("city", "region_id", "date", "avg_demand_mwh", "max_demand_mwh",
                          "min_demand_mwh", "hours_collected", *extra)
 
@@ -134,8 +130,7 @@ def skipped_cities(readings: DataFrame, city_regions: DataFrame, start, end) ->
                               period_date().alias("date")).distinct()
     expected = _regions_by_day(city_regions.select("region_id").distinct(), start, end)
     missing = expected.join(present, ["region_id", "date"], "left_anti")
-    cmap = broadcast_if_small(city_regions.select("city", "region_id"))
-    return missing.join(cmap, "region_id", "inner") \
+    return dimension_join(missing, city_regions.select("city", "region_id"), "region_id", "date") \
         .select("date", "city", "region_id")
 
 

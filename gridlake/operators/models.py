@@ -29,14 +29,14 @@ def regional_temp_sensitivity(joined: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"),
         F.regr_slope("demand", "temp").alias("slope"),
         F.regr_intercept("demand", "temp").alias("intercept"),
-        F.var_pop("temp").alias("var_t"),
-        F.corr("demand", "temp").alias("r"))
+        F.var_pop("temp").alias("var_t"), F.var_pop("demand").alias("var_d"),
+        F.covar_pop("demand", "temp").alias("cov"))
     usable = (F.col("days") >= 2) & (F.col("var_t") > 0)
     return agg.select(
         "region_id", "days",
         F.when(usable, F.col("slope") * 10).alias("slope_per_10f"),
         F.when(usable, F.col("intercept")).alias("intercept"),
-        F.when(usable, F.col("r") * F.col("r")).alias("r2"))
+        F.when(usable, F.try_divide(F.col("cov") * F.col("cov"), F.col("var_t") * F.col("var_d"))).alias("r2"))
 
 
 def _sums(df: DataFrame, keys: list[str], x1: str, x2: str, y: str) -> DataFrame:
@@ -105,8 +105,10 @@ def balance_point_temperature(joined: DataFrame, low_f: float = 40.0, high_f: fl
 
     For every candidate t, demand ≈ a + b × max(0, t - temp) + c × max(0, temp - t).
     Each region-day is expanded once per candidate (a fixed, small factor) and one
-    aggregation yields every candidate's normal equations. Fits whose error is equal up
-    to rounding count as ties and the lowest candidate wins.
+    aggregation yields every candidate's normal equations. These give the error only up to the
+    rounding of large sums, so the candidates near the best are measured again by their
+    residuals. Fits whose error is then equal up to ``tie_tol`` count as ties and the lowest
+    candidate wins.
     """
     steps = int(round((high_f - low_f) / step_f))
     rd = region_days(joined)
@@ -121,10 +123,16 @@ def balance_point_temperature(joined: DataFrame, low_f: float = 40.0, high_f: fl
            - 2 * a * F.col("sy") - 2 * b * F.col("s1y") - 2 * c * F.col("s2y")
            + 2 * a * b * F.col("s1") + 2 * a * c * F.col("s2") + 2 * b * c * F.col("s12"))
     fit = fit.where(F.col("full_rank")).select(
-        "region_id", "t", "a", "b", "c", F.greatest(F.lit(0.0), sse).alias("sse"))
+        "region_id", "t", "a", "b", "c", "syy", F.greatest(F.lit(0.0), sse).alias("sse"))
     best = fit.groupBy("region_id").agg(F.min("sse").alias("best_sse"))
-    near = (fit.join(best, "region_id")
-            .where(F.col("sse") <= F.col("best_sse") * (1 + tie_tol) + F.lit(1e-9)))
+    close = fit.join(best, "region_id").where(F.col("sse") <= F.col("best_sse") + F.lit(1e-8) * F.col("syy"))
+    residual = F.col("demand") - (F.col("a") + F.col("b") * F.greatest(F.lit(0.0), F.col("t") - F.col("temp"))
+                                  + F.col("c") * F.greatest(F.lit(0.0), F.col("temp") - F.col("t")))
+    measured = rd.join(close, "region_id").groupBy("region_id", "t", "a", "b", "c", "syy") \
+        .agg(F.sum(residual * residual).alias("sse"))
+    best = measured.groupBy("region_id").agg(F.min("sse").alias("best_sse"))
+    near = measured.join(best, "region_id").where(
+        F.col("sse") <= F.col("best_sse") * (1 + tie_tol) + F.lit(1e-15) * F.col("syy"))
     chosen = near.groupBy("region_id").agg(
         F.min_by(F.struct("t", "a", "b", "c", "sse"), F.col("t")).alias("m"))
     return (chosen.join(days, "region_id").where(F.col("days") >= min_days)

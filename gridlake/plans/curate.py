@@ -6,7 +6,6 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +15,19 @@ from gridlake.plans.common import raw_date_span
 from gridlake.plans.lake import Lake
 from gridlake.session import fresh_folder
 from gridlake.sources import curated as curated_io
+from gridlake.sources.staging import settle
 from gridlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-DEFAULT_CLOCK = dt.datetime(2026, 1, 1, 6, 0, 0)
+
+class HardCheckFailed(Exception):
+    """A hard quality check found rows, so nothing was written."""
 
 
 @dataclass
 class CurateResult:
-    rows: DataFrame          # curated rows written (empty when the gate blocked the write)
+    rows: DataFrame          # the rows this run wrote (none when the gate blocked the write)
     report: list             # the five quality-check rows
     counts: dict             # stage -> rows
     failed_check: str | None  # first failing hard check, in evaluation order
@@ -37,43 +39,42 @@ class CurateResult:
 
 
 def curate_range_job(spark: SparkSession, raw_weather: DataFrame, raw_energy: DataFrame,
-                     start, end, curated_path: str, clock: dt.datetime = DEFAULT_CLOCK,
-                     min_rows: int = quality.THIN_DATE_MIN_ROWS) -> CurateResult:
+                     start, end, curated_path: str, clock: dt.datetime,
+                     min_rows: int = quality.THIN_DATE_MIN_ROWS,
+                     raise_on_failure: bool = True) -> CurateResult:
     """Curate ``[start, end]``: clean, join, derive, check, then write.
 
     Only landed dates inside the range are read (the range predicate reaches the scans).
     All five checks are evaluated; if a hard check finds anything the job writes
     nothing and names the first failing hard check. Otherwise every row is written
     (soft findings are logged as warnings), replacing only the date partitions present.
-    The curated rows are persisted once so the checks and the write share one join.
+    The curated rows are staged on shared storage first, so the checks and the write share one
+    join; they are also what is returned. Raises ``HardCheckFailed`` after a hard finding
+    unless ``raise_on_failure`` is off.
     """
     w = curate.text_date_range(raw_weather, start, end)
     e = curate.text_date_range(raw_energy, start, end)
     joined = curate.in_date_range(curate.weather_demand_join(w, e), start, end)
-    rows = curate.with_curated_columns(joined, clock).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = quality.dq_report(rows, min_rows).collect()
-        # The five report rows are already on the driver: count warnings from them.
-        report_df = spark.createDataFrame(report)
-        counts = {r["stage"]: r["rows"] for r in
-                  quality.stage_counts(w, e, rows, report_df).collect()}
-        failed = quality.first_hard_failure(report)
-        for r in report:
-            if r["severity"] == "soft" and r["violations"] > 0:
-                log.warning("quality warning: %s found %d", r["check"], r["violations"])
-        if failed is not None:
-            log.error("hard quality check failed: %s; nothing written", failed)
-            for row in offenders(rows, failed, min_rows):
-                log.error("  offender: %s", row.asDict())
-            empty = spark.createDataFrame([], schemas.CURATED)
-            return CurateResult(empty, report, counts, failed, None)
-        curated_io.write_curated(rows, curated_path)
-    finally:
-        rows.unpersist()
-    name = curated_io.register_curated(spark, curated_path)
-    back = curated_io.read_curated(spark, curated_path)
-    back = curate.in_date_range(back, start, end)
-    return CurateResult(back, report, counts, None, name)
+    rows = settle(curate.with_curated_columns(joined, clock), "curated-rows")
+    report = quality.dq_report(rows, min_rows).collect()
+    # The five report rows are already on the driver: count warnings from them.
+    report_df = spark.createDataFrame(report)
+    counts = {r["stage"]: r["rows"] for r in quality.stage_counts(w, e, rows, report_df).collect()}
+    failed = quality.first_hard_failure(report)
+    for r in report:
+        if r["severity"] == "soft" and r["violations"] > 0:
+            log.warning("quality warning: %s found %d", r["check"], r["violations"])
+            for row in offenders(rows, r["check"], min_rows):
+                log.warning("  found: %s", row.asDict())
+    if failed is not None:
+        log.error("hard quality check failed: %s; nothing written", failed)
+        for row in offenders(rows, failed, min_rows):
+            log.error("  offender: %s", row.asDict())
+        if raise_on_failure:
+            raise HardCheckFailed(failed)
+        return CurateResult(rows.limit(0), report, counts, failed, None)
+    curated_io.write_curated(rows, curated_path)
+    return CurateResult(rows, report, counts, None, curated_io.register_curated(spark, curated_path))
 
 
 def offenders(rows: DataFrame, check: str, min_rows: int = quality.THIN_DATE_MIN_ROWS,
@@ -90,12 +91,13 @@ def offenders(rows: DataFrame, check: str, min_rows: int = quality.THIN_DATE_MIN
 
 
 def curate_range(spark: SparkSession, root: str, start=None, end=None,
-                 lake: Lake | None = None) -> DataFrame:
+                 lake: Lake | None = None, clock: dt.datetime | None = None) -> DataFrame:
     """Curate the whole landed span (or ``[start, end]``) of the stored raw tables into a
     fresh lake; returns the curated rows, or no rows when a hard check blocked the write."""
     if start is None or end is None:
         start, end = raw_date_span(spark, root)
     lake = lake or Lake(fresh_folder(spark, "curate"))
     res = curate_range_job(spark, read_table(spark, root, "raw_weather"),
-                           read_table(spark, root, "raw_energy"), start, end, lake.curated)
+                           read_table(spark, root, "raw_energy"), start, end, lake.curated,
+                           clock or dt.datetime.now(dt.timezone.utc), raise_on_failure=False)
     return res.rows.select([f.name for f in schemas.CURATED.fields])

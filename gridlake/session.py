@@ -24,11 +24,15 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "gridlake",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with the settings the jobs rely on."""
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+    """Build (or reuse) a session with the settings the jobs rely on.
+
+    The number of shuffle partitions stays the cluster's own unless one is given.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)

@@ -183,3 +183,29 @@ def test_extreme_top_demand_breaks_ties_by_city_then_date(spark):
     e = energy_rows(spark, [(c, d, 5.0, 24) for c in "BA" for d in ("2024-01-02", "2024-01-01")])
     out = reports.extreme_top_demand(curate.weather_demand_join(w, e), n=3).collect()
     assert [(r.city, r.date.day) for r in out] == [("A", 1), ("A", 2), ("B", 1)]
+
+
+def test_number_text_takes_only_json_numbers(spark):
+    from gridlake.functions.numeric import number_text
+    texts = {"12": 12.0, " -1.5 ": -1.5, "2e3": 2000.0, "12d": None, "0x1p3": None, "nan": None,
+             "Infinity": None, "": None, None: None, "1.": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(number_text("t")).collect()] == list(texts.values())
+
+
+def test_clock_without_zone_is_utc(spark):
+    import os
+    import time
+    from gridlake.operators.curate import audit_stamp
+    before = os.environ.get("TZ")
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    try:
+        stamped = audit_stamp(spark.range(1), dt.datetime(2026, 1, 1, 6))
+        assert stamped.selectExpr("string(processed_at)").first()[0] == "2026-01-01 06:00:00"
+    finally:
+        if before is None:
+            del os.environ["TZ"]
+        else:
+            os.environ["TZ"] = before
+        time.tzset()

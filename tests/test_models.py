@@ -124,3 +124,34 @@ def test_forecast_backtest_matches_numpy(spark, data_dir):
         assert r.test_days == len(te) and r.train_days == len(tr)
         assert math.isclose(r.mae, float(np.abs(err).mean()), rel_tol=1e-6)
         assert math.isclose(r.bias, float(err.mean()), rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_sensitivity_of_constant_days(spark):
+    rows = [("T", f"2024-01-0{i}", 50.0, 10.0 * i) for i in range(1, 5)] \
+        + [("D", f"2024-01-0{i}", 10.0 * i, 7.0) for i in range(1, 5)] \
+        + [("L", f"2024-01-0{i}", 10.0 * i, 5.0 + 2 * i) for i in range(1, 5)]
+    df = spark.createDataFrame(rows, "region_id string, date string, temp_mean_f double, avg_demand_mwh double")
+    got = {r.region_id: r for r in models.regional_temp_sensitivity(df).collect()}
+    assert (got["T"].days, got["T"].slope_per_10f, got["T"].r2) == (4, None, None)
+    assert got["D"].slope_per_10f == 0.0 and got["D"].r2 is None
+    assert abs(got["L"].slope_per_10f - 2) < 1e-9 and abs(got["L"].r2 - 1) < 1e-9
+
+
+def test_balance_point_takes_the_lowest_tied_candidate(spark):
+    # No day lies between 45 and 47 degrees, and every breakpoint between fits exactly as well.
+    rows = []
+    for k in range(12):
+        temps = [20.0, 30.0, 40.0, 45.0, 47.0, 55.0, 65.0, 75.0]
+        rows += [(f"R{k}", f"2024-02-{i + 1:02d}", t, 1e5 * (k + 1) + (9.0 * (45 - t) if t <= 45 else 4.0 * (t - 47)))
+                 for i, t in enumerate(temps)]
+    df = spark.createDataFrame(rows, "region_id string, date string, temp_mean_f double, avg_demand_mwh double")
+    import numpy as np
+
+    def error(t, temp, y):
+        x = np.column_stack([np.ones(len(temp)), np.maximum(0, t - temp), np.maximum(0, temp - t)])
+        return float(((y - x @ np.linalg.lstsq(x, y, rcond=None)[0]) ** 2).sum())
+    for r in models.balance_point_temperature(df).collect():
+        temp, y = (np.array([row[i] for row in rows if row[0] == r.region_id]) for i in (2, 3))
+        errors = {40 + k / 2: error(40 + k / 2, temp, y) for k in range(81)}
+        least = min(errors.values())
+        assert r.balance_f == min(t for t, e in errors.items() if e <= least * (1 + 1e-6) + 1e-6)

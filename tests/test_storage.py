@@ -2,18 +2,22 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridlake import schemas
 from gridlake.functions.dates import parse_date
-from gridlake.plans.curate import curate_range_job
+from gridlake.plans.curate import HardCheckFailed, curate_range_job
 from gridlake.sources import curated as curated_io
 from gridlake.sources import raw_json
 from gridlake.sources.tables import read_table
 
 
+CLOCK = dt.datetime(2026, 1, 1, 6)
+
+
 def energy(spark, rows):
     return spark.createDataFrame(
         [(c, "R", d, a, a, a, 24, "2024-01-05T06:00:00.000000") for c, d, a in rows], schemas.RAW_ENERGY)
@@ -38,7 +42,7 @@ def test_raw_json_scan_reads_arrays_and_lines_with_text_numbers(spark, scratch):
         fh.write('[\n  {\n    "city": "x",\n    "region_id": "R",\n    "date": "2024-01-02",\n'
                  '    "avg_demand_mwh": "12",\n    "hours_collected": "junk"\n  },\n'
                  '  {"city": "y", "date": "2024-01-02", "avg_demand_mwh": 3.25, "hours_collected": 24}\n]\n')
-    back = {r.city: r for r in raw_json.read_landed(spark, path, "energy").collect()}
+    back = {r.city: r for r in raw_json.read_landed(spark, path, "energy", mixed=True).collect()}
     assert set(back) == {"a", "x", "y"}
     assert back["x"].avg_demand_mwh == 12.0 and back["x"].hours_collected is None
     assert back["y"].hours_collected == 24 and back["y"].day == "02" and back["a"].avg_demand_mwh == 1.5
@@ -50,7 +54,7 @@ def test_incremental_scan_prunes_partitions_and_tolerates_gaps(spark, scratch):
     df = raw_json.incremental_scan(spark, path, "energy", "2024-01-02", "2024-01-06")
     assert sorted(r.date for r in df.collect()) == ["2024-01-02", "2024-01-05"]
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partitionfilters" in plan.lower()
+    assert "make_date" in re.search(r"PartitionFilters: \[(.*?)\], ", plan)[1] and "Exchange" not in plan
     assert raw_json.incremental_scan(spark, path, "energy", "2024-01-03", "2024-01-04").count() == 0
 
 
@@ -59,14 +63,16 @@ def test_curate_hard_failure_writes_nothing_and_reruns_replace_only_present_date
     w, e = read_table(spark, root, "raw_weather"), read_table(spark, root, "raw_energy")
     path = f"{scratch}/curated"
     bad_w = w.withColumn("temp_mean_f", F.lit(300.0))  # kelvin-like readings, made up
-    res = curate_range_job(spark, bad_w, e, "2023-01-01", "2023-01-10", path)
+    res = curate_range_job(spark, bad_w, e, "2023-01-01", "2023-01-10", path, CLOCK, raise_on_failure=False)
     assert not res.written and res.failed_check == "temperature_range" and res.rows.count() == 0
     assert not os.path.exists(path)
-    first = curate_range_job(spark, w, e, "2023-01-01", "2023-01-03", path, min_rows=1)
+    with pytest.raises(HardCheckFailed):
+        curate_range_job(spark, bad_w, e, "2023-01-01", "2023-01-10", path, CLOCK)
+    first = curate_range_job(spark, w, e, "2023-01-01", "2023-01-03", path, CLOCK, min_rows=1)
     assert first.written
     before = curated_io.read_curated(spark, path).where("day = '01'").collect()
     changed = w.withColumn("temp_mean_f", F.col("temp_mean_f") + 1)
-    curate_range_job(spark, changed, e, "2023-01-02", "2023-01-03", path, min_rows=1)
+    curate_range_job(spark, changed, e, "2023-01-02", "2023-01-03", path, CLOCK, min_rows=1)
     after = curated_io.read_curated(spark, path)
     assert sorted(map(tuple, after.where("day = '01'").collect())) == sorted(map(tuple, before))
     name = curated_io.register_curated(spark, path)
@@ -79,7 +85,36 @@ def test_curated_round_trip_types(spark, scratch, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     path = f"{scratch}/curated"
     res = curate_range_job(spark, read_table(spark, root, "raw_weather"),
-                           read_table(spark, root, "raw_energy"), "2023-01-01", "2023-01-02", path, min_rows=1)
+                           read_table(spark, root, "raw_energy"), "2023-01-01", "2023-01-02", path, CLOCK, min_rows=1)
     back = curated_io.read_curated(spark, path)
     assert back.schema == schemas.CURATED
     assert back.count() == res.counts["joined"]
+
+
+def test_broken_records_leave_their_neighbours(spark, scratch):
+    path = f"{scratch}/raw"
+    good = '{{"city": "{}", "date": "2024-01-02", "avg_demand_mwh": {}}}'
+    files = {  # deliberately corrupted, made up here
+        "lines.json": "\n".join([good.format("a", 1), '{"city": "broken', good.format("b", 2)]),
+        "array.json": "[\n" + ",\n".join([good.format("c", 3), '{"city" "broken"}', good.format("d", 4)]) + "\n]\n[" + good.format("e", 5) + "]"}
+    os.makedirs(f"{path}/year=2024/month=01/day=02")
+    for name, text in files.items():
+        with open(f"{path}/year=2024/month=01/day=02/{name}", "w") as fh:
+            fh.write(text)
+    mixed = raw_json.read_landed(spark, path, "energy", mixed=True).collect()
+    assert {r.city for r in mixed} >= {"a", "c", "d", "e"}
+    os.rename(f"{path}/year=2024/month=01/day=02/array.json", f"{scratch}/array.json")
+    assert {r.city for r in raw_json.read_landed(spark, path, "energy").collect()} == {"a", "b"}
+
+
+def test_rerun_returns_only_its_own_rows(spark, scratch, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    w, e = read_table(spark, root, "raw_weather"), read_table(spark, root, "raw_energy")
+    path = f"{scratch}/curated"
+    span = ("2023-01-01", "2023-01-03", path)
+    curate_range_job(spark, w, e, *span, CLOCK, min_rows=1)
+    later = CLOCK + dt.timedelta(days=1)
+    again = curate_range_job(spark, w.where("date != '2023-01-02'"), e, *span, later, min_rows=1)
+    assert {str(r.date) for r in again.rows.collect()} == {"2023-01-01", "2023-01-03"}
+    assert {r.processed_at for r in again.rows.collect()} == {later}
+    assert curated_io.read_curated(spark, path).where("day = '02'").count() > 0
