@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.session import fresh_folder
+from gridlake.sources.staging import settle
+
+
+__all__ = ["fold", "read", "settle", "texts"]
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -21,14 +24,3 @@ def texts(docs: DataFrame) -> DataFrame:
 def fold(doc_id: str, folds: int) -> Column:
     """A stable fold number from 0: the CRC-32 of the identifier's digits, modulo ``folds``."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
-
-
-def settle(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once below the shared checkpoint folder and read it back.
-
-    Later steps start from the written files, so a lost executor costs no recomputation of
-    what came before, and every executor can read them.
-    """
-    folder = fresh_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
