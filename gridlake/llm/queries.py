@@ -53,8 +53,7 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     """Learned from the labelled documents, a fifth of them held out."""
-    known = labels.where(fold("doc_id", 5) != 0).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    return toxicity.learn(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.learn(docs, labels.where(fold("doc_id", 5) != 0))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -122,23 +122,26 @@ def document_features(evidence: list[tuple[int, int, int]], toxic: list[float],
     return np.array([1.0, np.log1p(words), np.log1p(1000 * words / (length + 50))])
 
 
-def learn(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """Fit the model to ``labelled`` documents (doc_id, text, toxic 0 or 1).
+def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
+    """Fit the model to the ``docs`` that ``labels`` (doc_id, toxic 0 or 1) mark.
 
-    About ``sample`` documents of either class, chosen by a hash of their identifier, are learned
-    from; the same text counts once. Rows with a null label are left out. Without documents of
-    both classes nothing is toxic and every score is 0.
+    About ``sample`` labels of either class are drawn by a hash of their identifier, and only the
+    drawn documents' texts leave the scan. The same text counts once; rows with a null label are
+    left out, and a document with both labels is toxic. Without documents of both classes nothing
+    is toxic and every score is 0.
     """
-    rows = labelled.where("toxic in (0, 1)").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
-        return Model(Lexicon(), np.zeros(FEATURES), np.array([[0.0, -5.0], [0.0, 0.0]]), np.array([-1000.0, 0.0, 0.0]))
-    share = {label: min(1.0, sample / n) for label, n in sizes.items()}
+    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    share = {label: min(1.0, sample / sizes.get(label, 1)) for label in (0, 1)}
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * 1_000_000
-    chosen = settle(rows.where(drawn).dropDuplicates(["text"])
+    # The drawn labels are about 2 * sample at most, whatever the size of the corpus.
+    chosen = settle(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+                    .join(F.broadcast(known.where(drawn)), "doc_id").dropDuplicates(["text"])
                     .withColumn("half", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)).cast("int")), "toxic-sample")
 
     terms, documents = count_terms(chosen)
+    if len({label for _, label in documents}) < 2:
+        return Model(Lexicon(), np.zeros(FEATURES), np.array([[0.0, -5.0], [0.0, 0.0]]), np.array([-1000.0, 0.0, 0.0]))
     halves = [lexicon(terms, documents, (1 - half,)) for half in (0, 1)]  # no document is evidence for itself
 
     def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

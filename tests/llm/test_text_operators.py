@@ -185,13 +185,13 @@ def test_toxic_spans_and_odd_rows(spark):
     # Made up: a nonsense word stands for an insult.
     texts = [f"{noise(i, 80)} {'zorg' if i % 2 else 'fine'} {noise(-i, 40)}" for i in range(200)]
     labelled = docs_of(spark, texts).withColumn("toxic", (F.col("doc_id") % 2).cast("int"))
-    model = toxicity.learn(labelled)
+    model = toxicity.learn(labelled, labelled)
     odd = docs_of(spark, ["You ZORG, İ zorg!", None, "", "fine " * 50_000])
     got = toxicity.score_toxicity(odd, model).orderBy("doc_id").collect()
     assert [tuple(s) for s in got[0]["spans"]] == [(4, 8), (12, 16)]
     assert [r["score"] >= 0.5 for r in got] == [True, False, False, False]
     assert [r["doc_id"] for r in toxicity.drop_toxic(odd, model).orderBy("doc_id").collect()] == [1, 2, 3]
-    untaught = toxicity.learn(labelled.where("toxic = 0"))
+    untaught = toxicity.learn(labelled, labelled.where("toxic = 0"))
     assert toxicity.score_toxicity(odd, untaught).agg(F.max("score")).first()[0] == 0.0
 
 
@@ -259,5 +259,5 @@ def test_empty_tables(spark, tokenizer_file):
     assert licenses.scan_licenses(empty).count() == 0
     assert pii.find_identifiers(empty).count() == 0
     assert language.identify_language(empty, language.learn_profiles(empty)).count() == 0
-    assert toxicity.score_toxicity(empty, toxicity.learn(empty.withColumn("toxic", F.lit(1)))).count() == 0
+    assert toxicity.score_toxicity(empty, toxicity.learn(empty, empty.withColumn("toxic", F.lit(1)))).count() == 0
     assert chat.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
