@@ -192,3 +192,15 @@ def peak_hour_shift(readings: DataFrame) -> DataFrame:
     return counts.select(F.col("respondent").alias("region_id"), "season",
                          F.col("hour").cast("int").alias("hour"), "days",
                          (F.col("days") / total).alias("share"))
+
+
+def region_map_changes(raw_energy: DataFrame) -> DataFrame:
+    """Landings in which a city's regions differ from those of its landing before.
+
+    A landing is all rows with one ``ingested_at``. Rows are reduced to one per city and landing
+    before landings are compared, so repeats and long landings cost nothing more.
+    """
+    landings = raw_energy.groupBy("city", "ingested_at").agg(F.sort_array(F.collect_set("region_id")).alias("regions"))
+    before = F.lag("regions").over(Window.partitionBy("city").orderBy("ingested_at"))
+    return landings.withColumn("previous_regions", before).where("previous_regions != regions") \
+        .select("city", F.col("ingested_at").alias("changed_at"), "previous_regions", "regions")

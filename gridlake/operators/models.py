@@ -7,7 +7,7 @@ small per-region systems are then solved with column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.numeric import mean_double
@@ -164,3 +164,33 @@ def demand_forecast_backtest(joined: DataFrame, cutoff, base_f: float = BASE_TEM
         F.avg(F.abs(err)).alias("mae"),
         F.avg(F.when(F.col("demand") != 0, F.abs(err) / F.abs(F.col("demand")))).alias("mape"),
         F.avg(err).alias("bias"))
+
+
+def weather_adjusted_trend(joined: DataFrame, base_f: float = BASE_TEMP_F) -> DataFrame:
+    """Per region and year: the degree-day fit, and the demand it gives under the region's normal weather.
+
+    Normal weather is the region's mean heating and cooling degree days over all years. The fits
+    use variances and covariances, which stay accurate where sums of squares would cancel. Years
+    with fewer than three region-days, or whose days do not determine the fit, give no row.
+    """
+    c = F.col
+    rd = (region_days(joined)
+          .withColumn("hdd", F.greatest(F.lit(0.0), F.lit(base_f) - c("temp")))
+          .withColumn("cdd", F.greatest(F.lit(0.0), c("temp") - F.lit(base_f))))
+    normal = rd.groupBy("region_id").agg(F.avg("hdd").alias("normal_hdd"), F.avg("cdd").alias("normal_cdd"))
+    stats = rd.where("date is not null").groupBy("region_id", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("days"), F.avg("hdd").alias("h"), F.avg("cdd").alias("k"), F.avg("demand").alias("actual_mwh"),
+        F.var_pop("hdd").alias("hh"), F.var_pop("cdd").alias("kk"), F.covar_pop("hdd", "cdd").alias("hk"),
+        F.covar_pop("hdd", "demand").alias("hd"), F.covar_pop("cdd", "demand").alias("kd"))
+    det = c("hh") * c("kk") - c("hk") * c("hk")
+    fit = stats.where((c("days") >= 3) & (det > 1e-12 * c("hh") * c("kk"))) \
+        .withColumn("heat", (c("hd") * c("kk") - c("kd") * c("hk")) / det) \
+        .withColumn("cool", (c("kd") * c("hh") - c("hd") * c("hk")) / det)
+    adjusted = c("actual_mwh") + c("heat") * (c("normal_hdd") - c("h")) + c("cool") * (c("normal_cdd") - c("k"))
+    fit = fit.join(normal, "region_id").withColumn("adjusted_mwh", adjusted)
+    # One row per year: the window over a region is as long as its history has years.
+    before = F.lag(F.struct("year", "adjusted_mwh")).over(Window.partitionBy("region_id").orderBy("year"))
+    previous = F.when(before["year"] == c("year") - 1, before["adjusted_mwh"])
+    return fit.withColumn("previous", previous).select(
+        "region_id", "year", "days", "heat", "cool", "actual_mwh", "adjusted_mwh",
+        (100 * (F.try_divide("adjusted_mwh", "previous") - 1)).alias("change_pct"))

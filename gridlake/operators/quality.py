@@ -6,6 +6,8 @@ curated write; soft checks (incomplete hours, thin dates) are kept as warnings.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -236,3 +238,35 @@ def city_weather_anomalies(clean_weather: DataFrame, threshold: float = 3.0) ->
     return (rows.join(stats, ["city", "week"], "inner")
             .select("city", "date", "week", "temp_mean_f", "week_mean", z.alias("z"))
             .where(F.abs(F.col("z")) >= threshold))
+
+
+def ledger_reconciliation(feed_runs: DataFrame, landed: dict[str, DataFrame]) -> DataFrame:
+    """Dates and feeds whose latest successful run claims other than what has landed.
+
+    ``landed`` maps each feed to its raw table; a date's landed records are its distinct cities.
+    ``lost``: claimed but nothing landed; ``short``: fewer landed; ``excess``: more landed;
+    ``unreported``: landed without any successful run.
+    """
+    ok = F.when(F.col("error").isNull(), F.struct("run_ts", "run_id"))
+    claims = feed_runs.groupBy(parse_date("run_date").alias("date"), F.col("source").alias("feed")) \
+        .agg(F.max_by("records", ok).alias("claimed"))
+    found = reduce(DataFrame.unionByName, [
+        rows.select(parse_date("date").alias("date"), F.lit(feed).alias("feed"), "city") for feed, rows in landed.items()])
+    counts = found.distinct().groupBy("date", "feed").agg(F.count("city").alias("landed"))
+    claimed, landed_n = F.col("claimed"), F.col("landed")
+    finding = (F.when(claimed.isNull() & (landed_n > 0), "unreported")
+               .when((claimed > 0) & (landed_n == 0), "lost")
+               .when(landed_n < claimed, "short").when(landed_n > claimed, "excess"))
+    return claims.join(counts, ["date", "feed"], "full") \
+        .select("date", "feed", "claimed", F.coalesce("landed", F.lit(0)).cast("long").alias("landed")) \
+        .withColumn("finding", finding).where("finding is not null and date is not null")
+
+
+def hard_failures_by_date(joined: DataFrame) -> DataFrame:
+    """Per date, its joined rows and the names of the hard checks that it fails."""
+    keyed = joined.groupBy("date", "city").agg(
+        F.count(F.lit(1)).alias("rows"), F.max(_bad_temp()).alias("temp"), F.max(_bad_demand()).alias("demand"))
+    names = F.array_compact(F.array(
+        F.when(F.max(F.col("rows") > 1), "duplicate_keys"), F.when(F.max("temp"), "temperature_range"),
+        F.when(F.max("demand"), "demand_range")))
+    return keyed.groupBy("date").agg(F.sum("rows").alias("rows"), names.alias("failed"))

@@ -7,7 +7,7 @@ cities in one region move together; nothing here sums demand across cities.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions import labels
@@ -199,3 +199,29 @@ def degree_days_monthly(clean_weather: DataFrame, base_f: float = 65.0) -> DataF
         F.sum(F.greatest(F.lit(0).cast("decimal(30,10)"), base - m)).cast("double").alias("hdd"),
         F.sum(F.greatest(F.lit(0).cast("decimal(30,10)"), m - base)).cast("double").alias("cdd"),
         F.avg(m).cast("double").alias("avg_temp_f"))
+
+
+def extreme_spells(joined: DataFrame) -> DataFrame:
+    """Each city's unbroken runs of hot or cold days, and demand against the seasonal norm.
+
+    A city has one row per calendar day here, so the window that finds the runs never holds more
+    than the days of one city. ``uplift`` is the spell's mean demand over the mean, across its
+    days, of the city's demand in that day's season.
+    """
+    days = joined.where("date is not null").groupBy("city", "date").agg(
+        mean_double("temp_mean_f").alias("temp_mean_f"), mean_double("avg_demand_mwh").alias("demand"))
+    days = days.withColumn("season", labels.season())
+    norms = days.groupBy("city", "season").agg(mean_double("demand").alias("norm"))
+    kind = F.when(labels.is_hot_day(), "hot").when(labels.is_cold_day(), "cold")
+    extreme = days.withColumn("kind", kind).where("kind is not null")
+    # Neighbouring days of a run share the day that lies as far before each as its rank.
+    rank = F.row_number().over(Window.partitionBy("city", "kind").orderBy("date"))
+    runs = extreme.withColumn("run", F.date_sub("date", rank)).join(norms, ["city", "season"])
+    spells = runs.groupBy("city", "kind", "run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).alias("days"),
+        F.max("temp_mean_f").alias("highest"), F.min("temp_mean_f").alias("lowest"),
+        mean_double("demand").alias("demand_mwh"), mean_double("norm").alias("norm_mwh"))
+    return spells.select(
+        "city", "kind", "start_date", "end_date", "days",
+        F.when(F.col("kind") == "hot", F.col("highest")).otherwise(F.col("lowest")).alias("extreme_f"),
+        "demand_mwh", "norm_mwh", F.try_divide("demand_mwh", "norm_mwh").alias("uplift"))

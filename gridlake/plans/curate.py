@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake import schemas
+from gridlake.functions.dates import parse_date
 from gridlake.operators import curate, quality
 from gridlake.plans.common import raw_date_span
-from gridlake.plans.lake import Lake
+from gridlake.plans.lake import Lake, path_exists
 from gridlake.session import fresh_folder
 from gridlake.sources import curated as curated_io
 from gridlake.sources.staging import settle
@@ -101,3 +102,49 @@ def curate_range(spark: SparkSession, root: str, start=None, end=None,
                            read_table(spark, root, "raw_energy"), start, end, lake.curated,
                            clock or dt.datetime.now(dt.timezone.utc), raise_on_failure=False)
     return res.rows.select([f.name for f in schemas.CURATED.fields])
+
+
+def curate_dates_job(raw_weather: DataFrame, raw_energy: DataFrame, curated_path: str,
+                     clock: dt.datetime) -> DataFrame:
+    """Curate every landed date on its own, all in one pass: a date that fails a hard check keeps
+    what it had and stops no other.
+
+    Returns ``date``, its joined ``rows`` and ``failed``, the names of the hard checks it fails.
+    """
+    joined = curate.weather_demand_join(raw_weather, raw_energy).where("date is not null")
+    rows = settle(curate.with_curated_columns(joined, clock), "curated-rows")
+    gate = settle(quality.hard_failures_by_date(rows), "curated-dates")
+    passed = rows.join(gate.where("size(failed) = 0"), "date", "left_semi")
+    curated_io.write_curated(passed.select(rows.columns), curated_path)
+    return gate
+
+
+def catch_up_job(spark: SparkSession, raw_weather: DataFrame, raw_energy: DataFrame,
+                 landings: DataFrame, lake: Lake, clock: dt.datetime) -> DataFrame:
+    """Curate again every date that has landed anew since its last curation.
+
+    ``landings`` (date, ingested_at) names all that ever landed. The lake remembers up to which
+    landing each date is curated, whatever became of it, so a second call finds nothing to do.
+    Returns per stale date its ``outcome`` (``written``, ``blocked`` by a hard check or ``empty``)
+    and its rows in the curated table before and after; the failed checks stand in the lake's table
+    of curations.
+    """
+    latest = landings.groupBy("date").agg(F.max("ingested_at").alias("through"))
+    if path_exists(spark, lake.curations):
+        known = spark.read.parquet(lake.curations).groupBy("date").agg(F.max("through").alias("known"))
+        latest = latest.join(known, "date", "left").where("known is null or through > known").drop("known")
+    stale = settle(latest.where(parse_date("date").isNotNull()), "stale-dates")
+    before = spark.createDataFrame([], "date date, rows_before long")
+    if path_exists(spark, lake.curated):
+        before = settle(curated_io.read_curated(spark, lake.curated).groupBy("date")
+                        .agg(F.count(F.lit(1)).alias("rows_before")), "rows-before")
+    gate = curate_dates_job(raw_weather.join(stale, "date", "left_semi").select(raw_weather.columns),
+                            raw_energy.join(stale, "date", "left_semi").select(raw_energy.columns), lake.curated, clock)
+    outcome = F.when(F.col("rows").isNull(), "empty").when(F.size("failed") > 0, "blocked").otherwise("written")
+    done = settle(stale.withColumn("day", parse_date("date"))
+                  .join(gate.withColumnRenamed("date", "day"), "day", "left").withColumn("outcome", outcome), "outcomes")
+    done.select("date", "through", "outcome", "failed").write.mode("append").parquet(lake.curations)
+    kept = F.coalesce("rows_before", F.lit(0)).cast("long")
+    return done.withColumnRenamed("date", "text").withColumnRenamed("day", "date").join(before, "date", "left").select(
+        "date", "outcome", kept.alias("rows_before"),
+        F.when(F.col("outcome") == "written", F.col("rows")).otherwise(kept).alias("rows_after"))

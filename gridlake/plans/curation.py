@@ -286,3 +286,21 @@ CITY_WEATHER_ANOMALIES_SQL = """WITH w AS (SELECT city, try_cast(date AS DATE) A
 SELECT w.city, w.date, w.week, w.temp_mean_f, g.week_mean, (w.temp_mean_f - g.week_mean) / g.sd AS z
 FROM w JOIN g USING (city, week)
 WHERE g.n >= 3 AND g.sd > 0 AND abs((w.temp_mean_f - g.week_mean) / g.sd) >= 3"""
+
+
+def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Dates and feeds for which the run records and the landed records disagree."""
+    return quality.ledger_reconciliation(read_table(spark, root, "feed_runs"), {
+        "weather": read_table(spark, root, "raw_weather"), "energy": read_table(spark, root, "raw_energy")})
+
+
+LEDGER_RECONCILIATION_SQL = """WITH c AS (
+ SELECT run_date::DATE AS date, source AS feed, arg_max(records, (run_ts, run_id)) FILTER (WHERE error IS NULL) AS claimed
+ FROM feed_runs GROUP BY ALL),
+l AS (
+ SELECT try_cast(date AS DATE) AS date, 'weather' AS feed, count(DISTINCT city) AS landed FROM raw_weather GROUP BY ALL
+ UNION ALL SELECT try_cast(date AS DATE), 'energy', count(DISTINCT city) FROM raw_energy GROUP BY ALL),
+b AS (SELECT date, feed, claimed, coalesce(landed, 0) AS landed FROM c FULL JOIN l USING (date, feed))
+SELECT date, feed, claimed, landed, CASE WHEN claimed IS NULL THEN 'unreported' WHEN landed = 0 THEN 'lost'
+ WHEN landed < claimed THEN 'short' ELSE 'excess' END AS finding
+FROM b WHERE coalesce(claimed, 0) <> landed OR claimed IS NULL AND landed > 0"""

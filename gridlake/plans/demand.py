@@ -181,3 +181,17 @@ c AS (SELECT respondent AS region_id, CASE WHEN month(date) IN (12, 1, 2) THEN '
   WHEN month(date) IN (3, 4, 5) THEN 'Spring' WHEN month(date) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season,
   hour::INT AS hour, count(*) AS days FROM peaks GROUP BY ALL)
 SELECT *, days / sum(days) OVER (PARTITION BY region_id, season) AS share FROM c"""
+
+
+def region_map_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Cities whose region differs between landings of raw energy, later landings included."""
+    return demand.region_map_changes(
+        read_table(spark, root, "raw_energy").unionByName(read_table(spark, root, "energy_relandings")))
+
+
+REGION_MAP_CHANGES_SQL = """WITH l AS (
+ SELECT city, ingested_at, list_sort(list(DISTINCT region_id)) AS regions
+ FROM (SELECT city, ingested_at, region_id FROM raw_energy UNION ALL SELECT city, ingested_at, region_id FROM energy_relandings)
+ GROUP BY ALL),
+p AS (SELECT *, lag(regions) OVER (PARTITION BY city ORDER BY ingested_at) AS previous_regions FROM l)
+SELECT city, ingested_at AS changed_at, previous_regions, regions FROM p WHERE previous_regions <> regions"""

@@ -5,6 +5,7 @@
     {root}/raw/weather/year=YYYY/month=MM/day=DD/   JSON Lines, one record per line
     {root}/raw/energy/year=YYYY/month=MM/day=DD/
     {root}/curated/year=YYYY/month=MM/day=DD/       Parquet
+    {root}/runs/curations/                           Parquet, one row per curation of a date
     {root}/runs/ledger/run_date=YYYY-MM-DD/          Parquet, one row per run date
     {root}/runs/metrics/run_id=N/                    Parquet, five rows per run
     {root}/runs/alerts/run_id=N/                     Parquet, one row per alerted run
@@ -43,6 +44,10 @@ class Lake:
     def curated(self) -> str:
         return f"{self.root}/curated"
 
+    @property
+    def curations(self) -> str:
+        return f"{self.root}/runs/curations"
+
     @property
     def ledger(self) -> str:
         return f"{self.root}/runs/ledger"

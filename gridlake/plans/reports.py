@@ -230,3 +230,26 @@ def demand_forecast_backtest(spark: SparkSession, root: str, cutoff=None) -> Dat
         lo, hi = date_span((joined, "date"))
         cutoff = lo + dt.timedelta(days=int((hi - lo).days * 0.8)) if lo else dt.date(1, 1, 1)
     return models.demand_forecast_backtest(joined, cutoff)
+
+
+def extreme_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Heat waves and cold snaps per city, with demand against the seasonal norm."""
+    return reports.extreme_spells(joined_rows(spark, root))
+
+
+EXTREME_SPELLS_SQL = _J + f""", d AS (
+ SELECT city, date, {SEASON_SQL} AS season, {sql_mean('temp_mean_f')} AS temp, {sql_mean('avg_demand_mwh')} AS demand
+ FROM joined WHERE date IS NOT NULL GROUP BY ALL),
+n AS (SELECT city, season, avg(demand) AS norm FROM d GROUP BY ALL),
+x AS (SELECT *, CASE WHEN temp >= 80 THEN 'hot' ELSE 'cold' END AS kind FROM d WHERE temp >= 80 OR temp <= 32),
+s AS (SELECT *, lag(date) OVER w IS DISTINCT FROM date - 1 AS opens FROM x WINDOW w AS (PARTITION BY city, kind ORDER BY date)),
+r AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY city, kind ORDER BY date) AS run FROM s)
+SELECT city, kind, min(date) AS start_date, max(date) AS end_date, count(*) AS days,
+ CASE kind WHEN 'hot' THEN max(temp) ELSE min(temp) END AS extreme_f, avg(demand) AS demand_mwh, avg(norm) AS norm_mwh,
+ CASE WHEN avg(norm) <> 0 THEN avg(demand) / avg(norm) END AS uplift
+FROM r JOIN n USING (city, season) GROUP BY city, kind, run"""
+
+
+def weather_adjusted_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and year: demand under normal weather, and its change on the year before."""
+    return models.weather_adjusted_trend(joined_rows(spark, root))

@@ -48,6 +48,7 @@ TABLES = {
     "city_regions": CITY_REGIONS,
     "raw_weather": RAW_WEATHER,
     "raw_energy": RAW_ENERGY,
+    "energy_relandings": RAW_ENERGY,
     "weather_bodies": WEATHER_BODIES,
     "demand_readings": DEMAND_READINGS,
     "feed_runs": FEED_RUNS,

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("cities", "city_regions", "raw_weather", "raw_energy", "weather_bodies",
+TABLES = ("cities", "city_regions", "raw_weather", "raw_energy", "energy_relandings", "weather_bodies",
           "demand_readings", "feed_runs")
 
 
