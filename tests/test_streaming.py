@@ -1,10 +1,12 @@
 """Streaming jobs: same result as the batch operators, and restarts neither lose nor
 repeat work."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from gridlake import schemas
 from gridlake.operators import demand, runs
 from gridlake.sources.tables import read_table
 from gridlake.streaming import demand_rollup, run_alerts
@@ -36,13 +38,29 @@ def test_run_alerts_stream_alerts_once(spark, data_dir, scratch):
     _arrive(fr.where(F.col("run_ts") < "2024-06-01"), "run_ts", src, 2)
     run_alerts.run_run_alerts(spark, src, out, ck)
     _arrive(fr.where(F.col("run_ts") >= "2024-06-01"), "run_ts", src, 2)
-    got = run_alerts.run_run_alerts(spark, src, out, ck).select("run_id", "run_date", "severity")
+    got = run_alerts.run_run_alerts(spark, src, out, ck, input_ended=True).select("run_id", "run_date", "severity")
     want = runs.run_alerts(runs.run_status(fr)).select("run_id", "run_date", "severity")
     g = [tuple(x) for x in got.collect()]
     assert len(g) == len(set(g))
     assert sorted(g) == sorted(map(tuple, want.collect()))
 
 
+def test_single_feed_runs_are_judged_when_the_input_ends(spark, scratch):
+    # Made up: run 1 never reports energy, run 2 is split over two files and copied in a third.
+    at = dt.datetime(2024, 1, 2)
+    row = lambda run, source, error: (run, "2024-01-01", at, "scheduled", source, 0, 5, error)
+    files = [[row(1, "weather", "down"), row(2, "weather", "down")], [row(2, "energy", "down"), row(3, "energy", None)],
+             [row(2, "energy", "down")], [row(2, "weather", "down"), row(2, "energy", "down")]]
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    seen = lambda df: sorted((r["run_id"], r["severity"]) for r in df.collect())
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schemas.FEED_RUNS).coalesce(1).write.mode("append").parquet(src)
+        got = run_alerts.run_run_alerts(spark, src, out, ck, input_ended=i == len(files) - 1)
+        assert seen(got) == [[], [(2, "failure")], [(2, "failure")], [(1, "warning"), (2, "failure")]][i]
+    run_alerts.close_run_alerts(spark, out)
+    assert seen(run_alerts.read_alerts(spark, out)) == [(1, "warning"), (2, "failure")]
+
+
 def test_weather_landing_stream_survives_restart(spark, data_dir, scratch):
     from gridlake.operators import weather
     from gridlake.streaming import weather_landing
