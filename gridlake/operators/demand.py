@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlake import schemas
 from gridlake.functions.dates import as_date
 from gridlake.functions.labels import season
 from gridlake.functions.joins import dimension_join
@@ -18,6 +19,9 @@ from gridlake.functions.numeric import decimal_text, round_half_even
 # The hourly period text is a UTC hour, ``YYYY-MM-DDTHH``.
 PERIOD_FORMAT = "yyyy-MM-dd'T'HH"
 
+# Retry rule of the demand API: at most five attempts.
+MAX_ATTEMPTS = 5
+
 
 def period_start(col: str = "period"):
     return F.try_to_timestamp(F.col(col), F.lit(PERIOD_FORMAT))
@@ -116,6 +120,23 @@ def demand_requests(city_regions: DataFrame, start, end) -> DataFrame:
         F.lit("period ascending").alias("sort"), F.lit(24).alias("max_rows"))
 
 
+def decode_responses(attempts: DataFrame) -> DataFrame:
+    """The hourly readings in the successful responses, every text as the service sent it, with
+    the number of attempts it took. An empty response gives no reading."""
+    data = F.from_json("body", schemas.DEMAND_BODY)["response"]["data"]
+    readings = attempts.where("http_status = 200").select(F.explode(data).alias("r"), "attempt", "fetched_at")
+    return readings.select("r.respondent", "r.period", "r.type", "r.value",
+                           F.col("r.value-units").alias("value_units"), F.col("attempt").alias("attempts"), "fetched_at")
+
+
+def answered_days(attempts: DataFrame) -> DataFrame:
+    """``hourly_to_daily`` over fetched responses, with a row for every answered request: a region
+    that returned no reading has null figures and 0 hours. ``ingested_at`` is the answer's time."""
+    daily = hourly_to_daily(decode_responses(attempts))
+    return attempts.where("http_status = 200").select("region_id", "date", F.col("fetched_at").alias("ingested_at")) \
+        .join(daily, ["region_id", "date"], "left").fillna(0, ["hours_collected"])
+
+
 def _regions_by_day(regions: DataFrame, start, end) -> DataFrame:
     """Each region with every day of the range, generated per row by ``sequence``."""
     s, e = as_date(start), as_date(end)

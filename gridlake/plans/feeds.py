@@ -81,7 +81,12 @@ def build_weather(bodies: DataFrame, cities: DataFrame, dates: DataFrame, start,
 def build_energy(readings: DataFrame, city_regions: DataFrame, dates: DataFrame, start, end) -> FeedBuild:
     """Energy records and outcomes for the dates in ``dates`` (within ``[start, end]``)."""
     r = readings_in_range(readings, start, end)
-    daily = demand.hourly_to_daily(r, with_ingested_at=True).join(dates, "date", "left_semi")
+    return energy_of(demand.hourly_to_daily(r, with_ingested_at=True), city_regions, dates)
+
+
+def energy_of(daily: DataFrame, city_regions: DataFrame, dates: DataFrame) -> FeedBuild:
+    """Energy records and outcomes from region-day figures, for the dates in ``dates``."""
+    daily = daily.join(dates, "date", "left_semi")
     records = demand.region_fanout(daily, city_regions).select(
         "city", "region_id", "date", "avg_demand_mwh", "max_demand_mwh", "min_demand_mwh",
         "hours_collected",

@@ -4,6 +4,8 @@
 
     {root}/raw/weather/year=YYYY/month=MM/day=DD/   JSON Lines, one record per line
     {root}/raw/energy/year=YYYY/month=MM/day=DD/
+    {root}/fetched/weather/date=YYYY-MM-DD/          Parquet, one row per attempt at a request
+    {root}/fetched/energy/date=YYYY-MM-DD/
     {root}/curated/year=YYYY/month=MM/day=DD/       Parquet
     {root}/runs/curations/                           Parquet, one row per curation of a date
     {root}/runs/ledger/run_date=YYYY-MM-DD/          Parquet, one row per run date
@@ -40,6 +42,9 @@ class Lake:
     def raw(self, feed: str) -> str:
         return self.raw_weather if feed == "weather" else self.raw_energy
 
+    def fetched(self, feed: str) -> str:
+        return f"{self.root}/fetched/{feed}"
+
     @property
     def curated(self) -> str:
         return f"{self.root}/curated"

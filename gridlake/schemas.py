@@ -43,6 +43,15 @@ FEED_RUNS = _struct(
     ("trigger", StringType()), ("source", StringType()), ("records", LongType()),
     ("duration_ms", LongType()), ("error", StringType()))
 
+# What is kept of each attempt at a request, beside the request's own columns.
+ATTEMPT = _struct(("attempt", IntegerType()), ("http_status", IntegerType()),
+                  ("fetched_at", TimestampType()), ("body", StringType()), ("error", StringType()))
+
+# Hourly demand API body; the service writes the unit's name with a hyphen.
+DEMAND_BODY = StructType([StructField("response", StructType([StructField("data", ArrayType(_struct(
+    ("respondent", StringType()), ("period", StringType()), ("type", StringType()),
+    ("value", StringType()), ("value-units", StringType()))), True)]), True)])
+
 TABLES = {
     "cities": CITIES,
     "city_regions": CITY_REGIONS,
