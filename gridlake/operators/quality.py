@@ -24,12 +24,12 @@ CHECKS = (("duplicate_keys", "hard"), ("incomplete_hours", "soft"),
           ("temperature_range", "hard"), ("demand_range", "hard"), ("thin_dates", "soft"))
 
 
-def _bad_temp():
+def implausible_temperature():
     t = F.col("temp_mean_f")
     return (t < MIN_TEMP_F) | (t > MAX_TEMP_F)
 
 
-def _bad_demand():
+def implausible_demand():
     d = F.col("avg_demand_mwh")
     return (d <= 0) | (d > MAX_DEMAND_MWH)
 
@@ -50,11 +50,11 @@ def dq_incomplete_hours(joined: DataFrame) -> DataFrame:
 
 
 def dq_temperature_range(joined: DataFrame) -> DataFrame:
-    return joined.where(_bad_temp()).select("city", "date", "temp_mean_f")
+    return joined.where(implausible_temperature()).select("city", "date", "temp_mean_f")
 
 
 def dq_demand_range(joined: DataFrame) -> DataFrame:
-    return joined.where(_bad_demand()).select("city", "date", "region_id", "avg_demand_mwh")
+    return joined.where(implausible_demand()).select("city", "date", "region_id", "avg_demand_mwh")
 
 
 def dq_thin_dates(joined: DataFrame, min_rows: int = THIN_DATE_MIN_ROWS) -> DataFrame:
@@ -73,8 +73,8 @@ def dq_report(joined: DataFrame, min_rows: int = THIN_DATE_MIN_ROWS) -> DataFram
     keyed = joined.groupBy("city", "date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(_short_day()).alias("inc"),
-        F.count_if(_bad_temp()).alias("tmp"),
-        F.count_if(_bad_demand()).alias("dem"))
+        F.count_if(implausible_temperature()).alias("tmp"),
+        F.count_if(implausible_demand()).alias("dem"))
     dated = keyed.groupBy("date").agg(
         F.sum("rows").alias("rows"), F.count_if(F.col("rows") > 1).alias("dup"),
         F.sum("inc").alias("inc"), F.sum("tmp").alias("tmp"), F.sum("dem").alias("dem"))
@@ -265,7 +265,7 @@ def ledger_reconciliation(feed_runs: DataFrame, landed: dict[str, DataFrame]) ->
 def hard_failures_by_date(joined: DataFrame) -> DataFrame:
     """Per date, its joined rows and the names of the hard checks that it fails."""
     keyed = joined.groupBy("date", "city").agg(
-        F.count(F.lit(1)).alias("rows"), F.max(_bad_temp()).alias("temp"), F.max(_bad_demand()).alias("demand"))
+        F.count(F.lit(1)).alias("rows"), F.max(implausible_temperature()).alias("temp"), F.max(implausible_demand()).alias("demand"))
     names = F.array_compact(F.array(
         F.when(F.max(F.col("rows") > 1), "duplicate_keys"), F.when(F.max("temp"), "temperature_range"),
         F.when(F.max("demand"), "demand_range")))

@@ -6,6 +6,8 @@
     {root}/raw/energy/year=YYYY/month=MM/day=DD/
     {root}/fetched/weather/date=YYYY-MM-DD/          Parquet, one row per attempt at a request
     {root}/fetched/energy/date=YYYY-MM-DD/
+    {root}/quarantine/weather/                       Parquet, landed records taken out by a repair
+    {root}/quarantine/energy/
     {root}/curated/year=YYYY/month=MM/day=DD/       Parquet
     {root}/runs/curations/                           Parquet, one row per curation of a date
     {root}/runs/ledger/run_date=YYYY-MM-DD/          Parquet, one row per run date
@@ -45,6 +47,9 @@ class Lake:
     def fetched(self, feed: str) -> str:
         return f"{self.root}/fetched/{feed}"
 
+    def quarantine(self, feed: str) -> str:
+        return f"{self.root}/quarantine/{feed}"
+
     @property
     def curated(self) -> str:
         return f"{self.root}/curated"
