@@ -75,7 +75,12 @@ def hourly_to_daily(readings: DataFrame, with_ingested_at: bool = False) -> Data
     """One row per region and day: exact mean (2 places, halves to even), max, min and
     the number of usable hours. A region-day whose readings are all unusable keeps a
     row with null figures and 0 hours."""
-    cur = current_readings(readings).withColumn("v", decimal_text("value"))
+    return daily_figures(current_readings(readings), with_ingested_at)
+
+
+def daily_figures(current: DataFrame, with_ingested_at: bool = False) -> DataFrame:
+    """The figures of ``hourly_to_daily`` from readings that are all current."""
+    cur = current.withColumn("v", decimal_text("value"))
     aggs = [round_half_even(F.avg("v"), 2).alias("avg_demand_mwh"),
             F.max("v").cast("double").alias("max_demand_mwh"),
             F.min("v").cast("double").alias("min_demand_mwh"),

@@ -1,10 +1,13 @@
 """Region-day demand figures maintained as hourly readings stream in.
 
-Every micro-batch appends its readings to a change log partitioned by reading date,
-then recomputes the region-days of the dates it touched from the whole log of those
-dates with the batch rollup, and replaces those dates in the output table. Late
-readings and revisions therefore update their region-day, exact repeats never count
-twice, and after the whole input has arrived the table equals the batch rollup.
+The stream's state holds, per region and day, the latest reading of each of the 24 hours. Late
+readings and revisions therefore update their region-day, exact repeats never count twice, and
+what a day costs does not grow with the number of its fetches. No region-day ever expires, since a
+revision may come at any time: the state has one row for each.
+
+Every micro-batch adds the region-days that it changed to the output table under its batch id; a
+batch replayed after a restart replaces its own rows. The latest row of a region-day counts, and
+after the whole input has arrived the table equals the batch rollup.
 """
 
 from __future__ import annotations
@@ -12,41 +15,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
 
 from gridlake import schemas
 from gridlake.operators import demand
+from gridlake.plans.lake import write_partitioned
 
-OUTPUT = StructType([
-    StructField("region_id", schemas.StringType()), StructField("avg_demand_mwh", schemas.DoubleType()),
-    StructField("max_demand_mwh", schemas.DoubleType()), StructField("min_demand_mwh", schemas.DoubleType()),
-    StructField("hours_collected", schemas.IntegerType()), StructField("date", DateType())])
+FIGURES = ["avg_demand_mwh", "max_demand_mwh", "min_demand_mwh", "hours_collected"]
+OUTPUT = """region_id string, date date, avg_demand_mwh double, max_demand_mwh double,
+ min_demand_mwh double, hours_collected int, batch_id long"""
+HOURS = [f"hour_{h}" for h in range(24)]
 
-LOG_SCHEMA = StructType(list(schemas.DEMAND_READINGS.fields)
-                        + [StructField("date", DateType()), StructField("batch_id", schemas.LongType())])
 
+def _latest_by_hour(readings: DataFrame) -> DataFrame:
+    """One row per region and day with the latest reading of each hour."""
+    hour, reading = F.hour(demand.period_start()), F.struct("fetched_at", "value")
+    return readings.withColumn("date", demand.period_date()).where("date is not null").groupBy("respondent", "date") \
+        .agg(*[F.max(F.when(hour == h, reading)).alias(name) for h, name in enumerate(HOURS)])
 
-def _batch_writer(out_path: str):
-    log_path, table_path = f"{out_path}/changelog", f"{out_path}/table"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keyed = batch.withColumn("date", demand.period_date()).withColumn("batch_id", F.lit(batch_id))
-        # Replaying a batch overwrites its own (date, batch_id) partitions.
-        (keyed.hint("rebalance", "date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date", "batch_id").parquet(log_path))
-        touched = [r["date"] for r in keyed.select("date").distinct().collect()
-                   if r["date"] is not None]
-        if not touched:
-            return
-        readings = (spark.read.schema(LOG_SCHEMA).parquet(log_path)
-                    .where(F.col("date").isin(touched)).drop("date", "batch_id"))
-        daily = demand.hourly_to_daily(readings)
-        (daily.select(*[f.name for f in OUTPUT.fields]).hint("rebalance", "date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(table_path))
 
+def _batch_writer(out_path: str):
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        current = changed.select("respondent", "date", F.explode(F.array(*HOURS)).alias("reading")) \
+            .where("reading is not null").select("respondent", "date", "reading.*")
+        write_partitioned(demand.daily_figures(current).withColumn("batch_id", F.lit(batch_id).cast("long")),
+                          f"{out_path}/table", "batch_id")
     return apply
 
 
@@ -56,7 +48,7 @@ def start_demand_rollup(spark: SparkSession, source_path: str, out_path: str,
     """Start the rollup stream over the Parquet files arriving in ``source_path``."""
     stream = (spark.readStream.schema(schemas.DEMAND_READINGS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_path))
-    writer = (stream.writeStream.foreachBatch(_batch_writer(out_path))
+    writer = (_latest_by_hour(stream).writeStream.outputMode("update").foreachBatch(_batch_writer(out_path))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -64,9 +56,9 @@ def start_demand_rollup(spark: SparkSession, source_path: str, out_path: str,
 
 def read_rollup(spark: SparkSession, out_path: str) -> DataFrame:
     """The maintained region-day table."""
-    t = spark.read.schema(OUTPUT).parquet(f"{out_path}/table")
-    return t.select("region_id", "date", "avg_demand_mwh", "max_demand_mwh", "min_demand_mwh",
-                    "hours_collected")
+    rows = spark.read.schema(OUTPUT).parquet(f"{out_path}/table")
+    latest = rows.groupBy("region_id", "date").agg(F.max_by(F.struct(*FIGURES), "batch_id").alias("f"))
+    return latest.select("region_id", "date", "f.*")
 
 
 def run_demand_rollup(spark: SparkSession, source_path: str, out_path: str,

@@ -4,7 +4,8 @@ Every micro-batch decodes its status-200 attempts into one candidate per city an
 covered day (with or without a decoded record), appends the candidates to a change
 log partitioned by date, and re-lands the touched dates from the log: per city and
 date the latest-fetched candidate wins. A later successful attempt for a city and
-date therefore replaces what an earlier one landed.
+date therefore replaces what an earlier one landed. A date left without any record is
+landed as one empty record, so that its earlier ones are gone.
 """
 
 from __future__ import annotations
@@ -56,7 +57,10 @@ def _batch_writer(out_path: str):
             "city", F.date_format("date", "yyyy-MM-dd").alias("date"),
             *[F.col(f"w.{m}").alias(m) for m in _MEASURES],
             F.date_format("w.fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("ingested_at"))
-        raw_json.write_raw_json(rows, landed_path)
+        emptied = win.groupBy("date").agg(F.bool_or("w.has_row").alias("landed")).where("not landed").select("date")
+        emptied = raw_json.with_partition_keys(emptied).drop("date")
+        raw_json.write_raw_json(raw_json.with_partition_keys(rows).unionByName(emptied, allowMissingColumns=True),
+                                landed_path)
 
     return apply
 

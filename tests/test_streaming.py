@@ -72,3 +72,24 @@ def test_weather_landing_stream_survives_restart(spark, data_dir, scratch):
     got = weather_landing.run_weather_landing(spark, src, out, ck)
     want = weather.weather_records(b)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_weather_landing_stream_clears_a_date_that_lost_its_records(spark, scratch):
+    # Made up: a later response covers both days but holds only the second.
+    from gridlake.operators import weather
+    from gridlake.streaming import weather_landing
+
+    def response(request_id, *days):
+        measures = ", ".join(f'"{m}": [{", ".join("1.5" for _ in days)}]' for m in schemas.WEATHER_MEASURE_ARRAYS)
+        times = ", ".join(f'"{d}"' for d in days)
+        return (request_id, "A", 1.0, 2.0, "2024-01-01", "2024-01-02", request_id, 200,
+                dt.datetime(2024, 1, 3, request_id), f'{{"daily": {{"time": [{times}], {measures}}}}}')
+
+    rows = [response(1, "2024-01-01", "2024-01-02"), response(2, "2024-01-02")]
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    for row, landed in zip(rows, (2, 1)):
+        spark.createDataFrame([row], schemas.WEATHER_BODIES).coalesce(1).write.mode("append").parquet(src)
+        got = weather_landing.run_weather_landing(spark, src, out, ck).collect()
+        assert len(got) == landed
+    want = weather.weather_records(spark.createDataFrame(rows, schemas.WEATHER_BODIES)).collect()
+    assert list(map(tuple, got)) == list(map(tuple, want))
