@@ -1,15 +1,17 @@
 """Find personal data: by format, and by the contexts in which known identifiers stand.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their formats. They seed a
-bootstrapping step: the two words before an identifier are a pattern, patterns and identifiers
-form a graph, and scores pass along it for a few rounds. Patterns that mostly introduce
-identifiers then discover others that no format describes.
+bootstrapping step: the two words before an identifier are a pattern, and so are the two after it.
+Patterns and identifiers form a graph, and scores pass along it for a few rounds. Patterns that
+mostly accompany identifiers then discover others that no format describes: words with an at sign,
+and runs of words with digits that have four digits or more.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,9 +25,14 @@ LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Something that could be an identifier: a word with a digit or an at sign.
-CANDIDATE = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
-BEFORE = re.compile(r"([^\W\d_]+)[^\w\n]+([^\W\d_]+)[^\w\n]*$")
+# Something that could be an identifier: a run of words with digits, or a word with an at sign.
+NUMBER = r"[^\s\d@]*+\d[^\s@]*+(?!\S)"
+JOINT = r"(?<![,;:.!?])[^\S\n]++(?:[()\[\]/\u2013-]++[^\S\n]++)?"
+CANDIDATE = re.compile(rf"(?<!\S)(?:{NUMBER}(?:{JOINT}{NUMBER})*+|[^\s@]*+@\S*+)")
+# A name glued to its value, as in "tel:5550199"; it belongs to the context.
+LABEL = re.compile(r"(?:[^\W\d_]++[:=]++)++(?!/)")
+AROUND = "\"'.,;:!?()[]{}<>"
+ITEM = re.compile(r"\n|[^\W_]+")
 CONTEXT, LONGEST = 60, 64
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -68,30 +75,65 @@ def formatted(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def pattern_before(text: str, start: int) -> str | None:
-    """The two words before a place on its line, lower case."""
-    words = BEFORE.search(text[max(0, start - CONTEXT):start])
-    return f"{words[1]} {words[2]}".lower() if words else None
+def context(text: str) -> list[str]:
+    """The words of a text in lower case; line breaks count as one word, and so do numbers."""
+    items = []
+    for word in ITEM.findall(text):
+        item = "|" if word == "\n" else "0" if any(c.isdigit() for c in word) else word.lower()
+        if item not in "|0" or items[-1:] != [item]:
+            items.append(item)
+    return items
+
+
+def patterns_around(text: str, start: int, end: int) -> list[str]:
+    """The two words before a place and the two after it, as patterns; the text's ends are line breaks."""
+    before = context("\n" * (start <= CONTEXT) + text[max(0, start - CONTEXT):start])[-2:]
+    after = context(text[end:end + CONTEXT] + "\n" * (end + CONTEXT >= len(text)))[:2]
+    return [pattern for words, pattern in ((before, " ".join([*before, "_"])), (after, " ".join(["_", *after])))
+            if len(words) == 2 and set(words) != {"|", "0"}]
+
+
+def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """A candidate without its label and the punctuation around it; a bracket whose partner is inside stays."""
+    label = LABEL.match(text, start, end)
+    first = label.end() if label else start
+    core = text[first:end].lstrip(AROUND)
+    a, core = end - len(core), core.rstrip(AROUND)
+    b = a + len(core)
+    for opening, closing in ("()", "[]", "{}", "<>"):
+        if a > first and text[a - 1] == opening and closing in core.partition(opening)[0]:
+            a -= 1
+        if b < end and text[b] == closing and opening in core.rpartition(closing)[2]:
+            b += 1
+    return a, b
+
+
+def candidates(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """What could be an identifier in the stretches between the known ones."""
+    at = 0
+    for start, end in [*sorted((a, b) for _, a, b in known), (len(text), len(text))]:
+        for m in CANDIDATE.finditer(text[at:start]) if start > at else ():
+            a, b = trimmed(text, at + m.start(), at + m.end())
+            if "@" in text[a:b] and b - a > 1 or sum(c.isdigit() for c in text[a:b]) >= 4:
+                yield a, b
+        at = max(at, end)
+
+
+def name_of(identifier: str) -> str:
+    """Tells identifiers apart whatever their case; long ones by a digest."""
+    name = identifier.lower()
+    return name if len(name) <= LONGEST else blake2b(name.encode("utf-8", "replace"), digest_size=16).hexdigest()
 
 
 def scan(text: str) -> tuple[list, list]:
-    """The identifiers found by format, and all that stand behind a pattern, known or not."""
+    """The identifiers found by format, and all that stand in a pattern, known or not, once for each pattern."""
     base = formatted(text)
-    taken = sorted((a, b) for _, a, b in base)
-    seen = [(kind, a, b, pattern_before(text, a), text[a:b].lower()) for kind, a, b in base]
-    for m in CANDIDATE.finditer(text):
-        word = m.group()
-        a = m.start() + len(word) - len(word.lstrip("\"'([{<"))
-        b = m.end() - len(word) + len(word.rstrip("\"')]}>.,;:!?"))
-        while taken and taken[0][1] <= a:
-            taken.pop(0)
-        if b - a <= LONGEST and sum(c.isdigit() for c in text[a:b]) >= 4 and not (taken and taken[0][0] < b):
-            seen.append((None, a, b, pattern_before(text, a), text[a:b].lower()))
-    return base, [s for s in seen if s[3]]
+    places = [*base, *((None, a, b) for a, b in candidates(text, base))]
+    return base, [(kind, a, b, pattern, name_of(text[a:b])) for kind, a, b in places for pattern in patterns_around(text, a, b)]
 
 
 def confident_patterns(seen: DataFrame, rounds: int, confidence: float, seeds: int) -> DataFrame:
-    """``pattern`` and the ``kind`` it introduces, scored over the graph of patterns and identifiers.
+    """``pattern``, the ``kind`` it accompanies and its ``score``, computed over the graph of patterns and identifiers.
 
     A pattern's score for a kind is the sum of its identifiers' scores over their number plus
     one; an identifier's is that of its best pattern, and 1 for one known by its format.
@@ -112,15 +154,15 @@ def confident_patterns(seen: DataFrame, rounds: int, confidence: float, seeds: i
             .groupBy("name", "kind").agg(F.max("score").alias("score"))
     best = F.max(F.struct("score", "kind"))
     return patterns.where(F.col("score") >= confidence).groupBy("pattern").agg(best.alias("best")) \
-        .select("pattern", F.col("best.kind").alias("kind"))
+        .select("pattern", "best.*")
 
 
 def find_identifiers(docs: DataFrame, rounds: int = 3, confidence: float = 0.5, seeds: int = 3) -> DataFrame:
     """One row per document: ``doc_id``, ``text_key``, ``base`` and ``discovered``.
 
     Both are lists of ``kind``, ``start`` and ``end`` (code points, end exclusive). ``base`` holds
-    what the formats find, ``discovered`` what stands behind patterns that scored at least
-    ``confidence`` and introduced ``seeds`` identifiers of known format or more. ``text_key`` is the
+    what the formats find, ``discovered`` what stands in patterns that scored at least
+    ``confidence`` and accompany ``seeds`` identifiers of known format or more; the best one gives the kind. ``text_key`` is the
     XXH64 of the text and tells rows apart that share a ``doc_id``. A null text counts as the
     empty one, which has no identifiers.
     """
@@ -133,8 +175,9 @@ def find_identifiers(docs: DataFrame, rounds: int = 3, confidence: float = 0.5,
         .select("doc_id", "text_key", "f.*"), "pii-scan")
     seen = scanned.select("doc_id", "text_key", F.inline("seen"))
     patterns = confident_patterns(seen, rounds, confidence, seeds)
-    more = seen.where("kind is null").drop("kind").join(patterns, "pattern").groupBy("doc_id", "text_key") \
-        .agg(F.collect_set(F.struct("kind", "start", "end")).alias("discovered"))
+    more = seen.where("kind is null").drop("kind").join(patterns, "pattern").groupBy("doc_id", "text_key", "start", "end") \
+        .agg(F.max(F.struct("score", "kind"))["kind"].alias("kind")).groupBy("doc_id", "text_key") \
+        .agg(F.collect_list(F.struct("kind", "start", "end")).alias("discovered"))
     row = F.struct("doc_id", "text_key").alias("row")
     more = more.select(row, "discovered")
     return scanned.select("doc_id", "text_key", "base", row).join(more, "row", "left").select(

@@ -137,6 +137,28 @@ def test_contexts_discover_unseen_identifiers(spark):
     assert clean[11]["text"] is None and clean[10]["text"] == texts[10] and clean[10]["score"] == 0.0
 
 
+def test_contexts_discover_identifiers_of_any_shape(spark):
+    # Made up: lines that introduce identifiers of known formats, then the same lines with others.
+    known = [line for i in range(9) for line in (
+        f"please call office +1 (200) 555-{1000 + i}", f"write to anna{i}@mail.example", f"Reach: +1 (200) 555-{2000 + i}",
+        f"+1 (200) 555-{3000 + i} rings upstairs")]
+    known += [f"card number {n}" for n in ("4111 1111 1111 1111", "5555 5555 5555 4444", "4012 8888 8888 1881", "6011 1111 1111 1117")]
+    unknown = {
+        "call office 555 123 4567 now": "call office [PHONE] now",
+        "call office (555) 123-4567.": "call office [PHONE].",
+        "write to anna@intranet": "write to [EMAIL]",
+        "Reach: 123-45-6789": "Reach: [PHONE]",
+        "card number 4111 1111 1111 1112": "card number [CARD]",
+        "555 0199 rings upstairs": "[PHONE] rings upstairs",
+        f"call office {'5550199-' * 12}1": "call office [PHONE]",
+        "call office 555 0199 +1 (200) 555-1000": "call office [PHONE] [PHONE]",
+        "page 555 0199 follows": "page 555 0199 follows",
+    }
+    docs = docs_of(spark, [*known, *unknown])
+    clean = pii.redact(docs, pii.find_identifiers(docs)).orderBy("doc_id").collect()
+    assert [r["text"] for r in clean[len(known):]] == list(unknown.values())
+
+
 # language
 
 def test_held_out_languages(spark, data_dir):
