@@ -1,9 +1,9 @@
 """Find licence notices in texts with a positional index of rare words.
 
 The words of known notices are weighed by how few documents hold them. Each notice is indexed
-under its rarest words with their places in it. A document's occurrences of these words each
+under the rarest words of its key phrase with their places in it. A document's occurrences of these words each
 propose where a notice would start; where enough proposals agree, the notice's key phrase is
-verified in place. Short phrases that name a licence are counted besides.
+verified in place. The other words may differ; the share in place is the score. Short phrases that name a licence are counted besides.
 """
 
 from __future__ import annotations
@@ -68,12 +68,12 @@ def scan_licenses(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, anchor
 
     ``n_words``, ``places`` (first words of the short phrases, ascending), ``base_labels``,
     ``notice_labels`` (sorted lists) and ``score``: the largest share of a notice's words found
-    in their places; a phrase alone counts half. ``anchors`` is how many of its rarest words index a notice; all of them
-    must agree on its start. A null text counts as the empty one, which has no words and no labels.
+    in their places; a phrase alone counts half. ``anchors`` is how many of its key phrase's rarest
+    words index a notice; since the phrase must stand word for word, their number changes no result. A null text counts as the empty one, which has no words and no labels.
     """
     counts = document_counts(docs, notices)
     rare = {n.label: sorted(
-        (w for w in set(n.text.split()) if n.text.split().count(w) == 1),
+        (w for w in set(n.key.split()) if n.text.split().count(w) == 1),
         key=lambda w: (counts.get(w, 0), w))[:anchors] for n in notices}
     watched = sorted({w for p in PHRASES for w in p.split()} | {w for ws in rare.values() for w in ws})
 

@@ -101,6 +101,16 @@ def test_license_notices_need_their_key_phrase(spark):
     assert found[0]["score"] == found[2]["score"] == 1.0
 
 
+def test_reworded_license_notices_are_found_in_any_corpus(spark):
+    texts = ["licensed under the MIT License", "Redistribution or use of source and binary forms, modified or not, is permitted",
+             "covered by the Mozilla Public License, v. 2.0"]
+    wanted = [["mit-notice"], ["bsd"], ["mpl-2.0"]]
+    for others in ([], ["the mit license source binary forms mozilla public v 2 0"] * 9):
+        found = licenses.scan_licenses(docs_of(spark, texts + others)).orderBy("doc_id").collect()[:3]
+        assert [r["notice_labels"] for r in found] == wanted
+        assert all(0 < r["score"] < 1 for r in found)
+
+
 # personal data
 
 def spans_by_regex(text):
