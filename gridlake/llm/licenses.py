@@ -1,13 +1,15 @@
 """Find licence notices in texts with a positional index of rare words.
 
 The words of known notices are weighed by how few documents hold them. Each notice is indexed
-under the rarest words of its key phrase with their places in it. A document's occurrences of these words each
-propose where a notice would start; where enough proposals agree, the notice's key phrase is
-verified in place. The other words may differ; the share in place is the score. Short phrases that name a licence are counted besides.
+under the rarest word of its key phrase with the word's place in it. A document's occurrences of
+these words each propose where a notice would start, and its key phrase is verified in place. The
+other words may differ; the share in place is the score. Short phrases that name a licence are
+counted besides.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +38,7 @@ class Notice:
 
 
 # Opening words of common licence notices, lower case, without punctuation.
-NOTICES = (
+OPENINGS = (
     Notice("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
            "source and binary forms"),
@@ -48,8 +50,77 @@ NOTICES = (
            "hereby granted free of charge"),
     Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0",
            "mozilla public license v 2 0"),
+    Notice("bsd", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+           "promote products derived from this software", "may be used to endorse or promote products derived from this software"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+           "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+           "with or without fee is hereby granted provided that the above copyright notice"),
+    Notice("0bsd", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+           "hereby granted the software is provided as is", "with or without fee is hereby granted the software is provided"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain",
+           "free and unencumbered software"),
+    Notice("bsl-1.0", "boost software license version 1 0", "boost software license"),
 )
 
+# Names that stand for a licence wherever they are found.
+NAMES = {
+    "apache-2.0": ("apache license 2 0", "apache software license version 2 0", "apache org licenses license 2 0",
+                   "license identifier apache 2 0"),
+    "bsd": ("the bsd license", "bsd style license"),
+    "bsd-2-clause": ("bsd 2 clause", "simplified bsd license"),
+    "bsd-3-clause": ("bsd 3 clause", "new bsd license", "modified bsd license"),
+    "isc": ("isc license", "license identifier isc"),
+    "mit-notice": ("license identifier mit", "opensource org licenses mit"),
+    "lgpl": ("gnu lesser general public license", "gnu library general public license"),
+    "agpl": ("gnu affero general public license",),
+    "cc0-1.0": ("cc0 1 0", "creativecommons org publicdomain zero 1 0"),
+}
+GNU = (("gpl", "gnu general public license", ("1", "2", "3")), ("lgpl", "gnu lesser general public license", ("2 1", "3")),
+       ("lgpl", "gnu library general public license", ("2",)), ("agpl", "gnu affero general public license", ("3",)))
+CREATIVE_COMMONS = {
+    "by": "attribution", "by sa": "attribution sharealike", "by nd": "attribution noderivatives",
+    "by nc": "attribution noncommercial", "by nc sa": "attribution noncommercial sharealike",
+    "by nc nd": "attribution noncommercial noderivatives",
+}
+
+
+def by_name(label: str, name: str) -> Notice:
+    """A notice that needs no more than the licence's name; the name alone isn't the whole of it."""
+    return Notice(label, f"spdx {name}" if name.startswith("license identifier") else f"licensed under the {name}", name)
+
+
+def versioned_notices() -> list[Notice]:
+    """The wordings in which licences with versions are named."""
+    found = []
+
+    def add(label: str, *names: str) -> None:
+        found.extend(by_name(label, name) for name in names)
+
+    for short, name, versions in GNU:
+        for v in versions:
+            label = f"{short}-{v.replace(' ', '.') if ' ' in v else v + '.0'}"
+            published = f"{name} as published by the free software foundation"
+            for key in (f"{published} either version {v}", f"{published} version {v}"):
+                found.append(Notice(label, f"under the terms of the {key} of the license", key))
+            add(label, f"{name} version {v}", f"{name} v{v}", f"{name} {v}", f"version {v} of the {name}",
+                f"{short} version {v}", f"{short} v{v}", f"{short}v{v}", f"{short} {v if ' ' in v else v + ' 0'}")
+    for short, name, versions in (("mpl", "mozilla public license", ("1 0", "1 1", "2 0")),
+                                  ("epl", "eclipse public license", ("1 0", "2 0"))):
+        for v in versions:
+            add(f"{short}-{v.replace(' ', '.')}", f"{name} version {v}", f"{name} v {v}", f"{name} v{v}", f"{name} {v}",
+                f"license identifier {short} {v}")
+    for code, name in CREATIVE_COMMONS.items():
+        spaced = name.replace("share", "share ").replace("non", "non ").replace("noderiv", "no deriv")
+        for v in ("1 0", "2 0", "2 5", "3 0", "4 0"):
+            spellings = {name, spaced, name.replace("derivatives", "derivs")}
+            add(f"cc-{code.replace(' ', '-')}-{v.replace(' ', '.')}",
+                f"cc {code} {v}", f"creativecommons org licenses {code} {v}",
+                *[f"creative commons {n} {v}" for n in sorted(spellings)])
+    return found
+
+
+NOTICES = (*OPENINGS, *[by_name(label, n) for label, names in NAMES.items() for n in names], *versioned_notices())
+
 
 def words_of(text: Column) -> Column:
     """Runs of letters, digits and non-ASCII characters."""
@@ -57,45 +128,46 @@ def words_of(text: Column) -> Column:
 
 
 def document_counts(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> dict[str, int]:
-    """In how many documents each word of the notices stands; at most one row per such word."""
-    known = F.array(*[F.lit(w) for w in sorted({w for n in notices for w in n.text.split()})])
+    """In how many documents each word of the key phrases stands; at most one row per such word."""
+    known = F.array(*[F.lit(w) for w in sorted({w for n in notices for w in n.key.split()})])
     found = texts(docs).select(F.explode(F.array_intersect(words_of(F.lower("text")), known)).alias("word"))
     return {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
 
 
-def scan_licenses(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, anchors: int = 3) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     """One row per document with its licence phrases and notices.
 
     ``n_words``, ``places`` (first words of the short phrases, ascending), ``base_labels``,
     ``notice_labels`` (sorted lists) and ``score``: the largest share of a notice's words found
-    in their places; a phrase alone counts half. ``anchors`` is how many of its key phrase's rarest
-    words index a notice; since the phrase must stand word for word, their number changes no result. A null text counts as the empty one, which has no words and no labels.
+    in their places; a phrase alone counts half. A null text counts as the empty one, which has no words and no labels.
     """
     counts = document_counts(docs, notices)
-    rare = {n.label: sorted(
-        (w for w in set(n.key.split()) if n.text.split().count(w) == 1),
-        key=lambda w: (counts.get(w, 0), w))[:anchors] for n in notices}
-    watched = sorted({w for p in PHRASES for w in p.split()} | {w for ws in rare.values() for w in ws})
+    postings: dict[str, list[dict]] = {}
+    for notice in notices:
+        places, key = notice.text.split(), notice.key.split()
+        to_key = next(k for k in range(len(places)) if places[k:k + len(key)] == key)
+        rarest = min((w for w in set(key) if key.count(w) == 1), key=lambda w: (counts.get(w, 0), w))
+        postings.setdefault(rarest, []).append(
+            {"label": notice.label, "words": places, "key": key, "to_key": to_key, "at": to_key + key.index(rarest)})
+    watched = sorted({w for p in PHRASES for w in p.split()} | set(postings))
 
     words = texts(docs).select("doc_id", words_of(F.col("text")).alias("words"))
-    vocabulary = F.array(*[F.lit(w) for w in watched])
     hits = words.withColumn("hits", F.filter(
         F.transform("words", lambda w, i: F.struct(i.alias("at"), F.lower(w).alias("word"))),
-        lambda h: F.array_contains(vocabulary, h["word"])))
+        lambda h: h["word"].isin(watched)))
     phrases = {p: F.transform(F.filter("hits", follows(p.split())), lambda h: h["at"]) for p in PHRASES}
     starts = hits.select(
         "doc_id", "words", F.size("words").cast("long").alias("n_words"),
         *[c.alias(f"phrase{i}") for i, c in enumerate(phrases.values())],
-        *[agreed(n, rare[n.label]).alias(f"notice{i}") for i, n in enumerate(notices)])
-    shares = [F.array_max(F.transform(f"notice{i}", share_in_place(n))) for i, n in enumerate(notices)]
+        standing(postings).alias("notices"))
     named = labels([(F.size(f"phrase{i}") > 0, label) for i, label in enumerate(PHRASES.values())])
     return starts.select(
         "doc_id", "n_words",
         F.array_sort(F.concat(*[F.col(f"phrase{i}") for i in range(len(PHRASES))])).alias("places"),
         named.alias("base_labels"),
-        labels([(F.size(f"notice{i}") > 0, n.label) for i, n in enumerate(notices)]).alias("notice_labels"),
-        F.greatest(F.when(F.size(named) > 0, 0.5).otherwise(0.0), *[F.coalesce(s, F.lit(0.0)) for s in shares])
-        .alias("score"))
+        F.array_sort(F.array_distinct(F.transform("notices", lambda n: n["label"]))).alias("notice_labels"),
+        F.greatest(F.when(F.size(named) > 0, 0.5).otherwise(0.0), F.coalesce(
+            F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0))).alias("score"))
 
 
 def follows(phrase: list[str]):
@@ -109,33 +181,25 @@ def follows(phrase: list[str]):
     return test
 
 
-def agreed(notice: Notice, anchors: list[str]) -> Column:
-    """Where the notice starts: all anchors propose the place and the key phrase stands there."""
-    places = notice.text.split()
-    key = notice.key.split()
-    to_key = next(i for i in range(len(places)) if places[i:i + len(key)] == key)
-    offsets = F.create_map(*[F.lit(x) for w in anchors for x in (w, places.index(w))])
-    proposed = F.array_sort(F.transform(
-        F.filter("hits", lambda h: h["word"].isin(*anchors)), lambda h: h["at"] - offsets[h["word"]]))
-    together = F.filter(proposed, lambda start, i: F.coalesce(
-        F.get(proposed, i + (len(anchors) - 1)) == start, F.lit(False)))
-    expected = F.array(*[F.lit(w) for w in key])
-    return F.filter(together, lambda start: (start + to_key >= 0) & (F.transform(
-        F.slice("words", F.greatest(start + (to_key + 1), F.lit(1)), len(key)), F.lower) == expected))
-
-
-def share_in_place(notice: Notice):
-    """The share of the notice's words that stand in their places from a start on."""
-    places = notice.text.split()
-
-    def share(start: Column) -> Column:
-        same = [(F.coalesce(F.lower(F.get("words", start + i)), F.lit("")) == w).cast("int")
-                for i, w in enumerate(places)]
-        total = same[0]
-        for s in same[1:]:
-            total = total + s
-        return total / float(len(places))
-    return share
+def standing(postings: dict[str, list[dict]]) -> Column:
+    """The notices in a text: each rare word proposes where its notices start, and their key phrases are verified there.
+
+    Each has its ``label`` and the ``share`` of its words that stand in their places.
+    """
+    index = F.from_json(F.lit(json.dumps(postings)), (
+        "map<string,array<struct<label:string,words:array<string>,key:array<string>,to_key:int,at:int>>>"))
+    rare = F.filter("hits", lambda h: h["word"].isin(sorted(postings)))
+    return F.flatten(F.transform(rare, lambda h: F.filter(
+        F.transform(index[h["word"]], lambda n: verified(n, h["at"] - n["at"])), lambda n: n.isNotNull())))
+
+
+def verified(notice: Column, start: Column) -> Column:
+    """The notice's label and share of words in place, or null if its key phrase isn't there."""
+    first = start + notice["to_key"]
+    there = F.transform(F.slice("words", F.greatest(first + 1, F.lit(1)), F.size(notice["key"])), F.lower)
+    same = F.filter(notice["words"], lambda w, i: F.coalesce(F.lower(F.get("words", start + i)) == w, F.lit(False)))
+    return F.when((first >= 0) & (there == notice["key"]), F.struct(
+        notice["label"].alias("label"), (F.size(same) / F.size(notice["words"])).alias("share")))
 
 
 def labels(found: list[tuple[Column, str]]) -> Column:

@@ -111,6 +111,26 @@ def test_reworded_license_notices_are_found_in_any_corpus(spark):
         assert all(0 < r["score"] < 1 for r in found)
 
 
+def test_standard_license_headers_are_found(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by\n"
+           "# the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    wanted = {
+        gnu.format("General Public License", "3"): ["gpl-3.0"],
+        gnu.format("General Public License", "2"): ["gpl-2.0"],
+        gnu.format("Lesser General Public License", "2.1"): ["lgpl", "lgpl-2.1"],
+        gnu.format("Affero General Public License", "3"): ["agpl", "agpl-3.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice": ["isc"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2.0"],
+        "made available under the terms of the Eclipse Public License 2.0": ["epl-2.0"],
+        "a Creative Commons Attribution-ShareAlike 4.0 International License": ["cc-by-sa-4.0"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
+        "any other general text, version 3": [],
+    }
+    found = licenses.scan_licenses(docs_of(spark, list(wanted))).orderBy("doc_id").collect()
+    assert [r["notice_labels"] for r in found] == list(wanted.values())
+
+
 # personal data
 
 def spans_by_regex(text):
