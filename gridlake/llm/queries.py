@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import decontamination, language, licenses, packing, pii, sharding, simhash, toxicity
+from gridlake.llm import (alignment, decontamination, language, licenses, packing, pii, secrets, sharding, simhash,
+                          toxicity)
 from gridlake.llm.corpus import fold, read
 
 SIMHASH_SHINGLE, SIMHASH_RADIUS = 3, 3
@@ -80,3 +81,24 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
         F.array_max("places").cast("long").alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct("base_labels")), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("base_labels", "notice_labels")), ",").alias("labels"), "score")
+
+
+def tokenizer_links(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer fit together in every document."""
+    docs = read(spark, root, "documents")
+    with open(tokenizer_file(), encoding="utf-8") as first, \
+            open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as second:
+        tokenizers = spark.sparkContext.broadcast(alignment.Tokenizers(first.read(), second.read()))
+    aligned = alignment.align(docs, tokenizers, alignment.count_links(docs, tokenizers))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.select("doc_id", *alignment.COLUMNS[:-1], digest.alias("groups_sha256"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets in every document: counts and digest of those known by format, and all spans."""
+    docs = read(spark, root, "documents")
+    found = secrets.find_secrets(docs, secrets.rank_words(docs))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(k) for k in secrets.KINDS[:3]], F.sha2(secrets.span_list(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        secrets.span_list(F.concat("base", "guessed")).alias("spans"))
