@@ -1,6 +1,7 @@
 """Writes and reads of the raw and curated layers, in a fresh scratch folder per test."""
 
 import datetime as dt
+import json
 import os
 import re
 
@@ -102,7 +103,9 @@ def test_broken_records_leave_their_neighbours(spark, scratch):
         with open(f"{path}/year=2024/month=01/day=02/{name}", "w") as fh:
             fh.write(text)
     mixed = raw_json.read_landed(spark, path, "energy", mixed=True).collect()
-    assert {r.city for r in mixed} >= {"a", "c", "d", "e"}
+    assert {r.city for r in mixed} == {"a", "b", "c", "d", "e"}
+    broken = raw_json.broken_records(spark, path, "energy").collect()
+    assert sorted(r.text[:9] for r in broken) == ['{"city" "', '{"city": '] and {r.day for r in broken} == {"02"}
     os.rename(f"{path}/year=2024/month=01/day=02/array.json", f"{scratch}/array.json")
     assert {r.city for r in raw_json.read_landed(spark, path, "energy").collect()} == {"a", "b"}
 
@@ -118,3 +121,18 @@ def test_rerun_returns_only_its_own_rows(spark, scratch, data_dir):
     assert {str(r.date) for r in again.rows.collect()} == {"2023-01-01", "2023-01-03"}
     assert {r.processed_at for r in again.rows.collect()} == {later}
     assert curated_io.read_curated(spark, path).where("day = '02'").count() > 0
+
+
+def test_braces_and_quotes_in_texts_lose_no_record(spark, scratch):
+    day = f"{scratch}/raw/year=2024/month=01/day=02"
+    names = ["A}B", "}", "{x}{y}", 'say "}" now', "ends with \\\\", "C},{D", "plain", "[}]", '\\"}', "last"]  # made up here
+    rows = [{"city": f"{form} {n}", "date": "2024-01-02", "avg_demand_mwh": i} for form in ("line", "array", "flat") for i, n in enumerate(names)]
+    per = len(names)
+    os.makedirs(day)
+    for name, text in {"lines": "\n".join(map(json.dumps, rows[:per])), "array": json.dumps(rows[per:2 * per], indent=2),
+                       "flat": json.dumps(rows[2 * per:])}.items():
+        with open(f"{day}/{name}.json", "w") as fh:
+            fh.write(text)
+    back = raw_json.read_landed(spark, f"{scratch}/raw", "energy", mixed=True).collect()
+    assert sorted((r.city, r.avg_demand_mwh) for r in back) == sorted((r["city"], float(r["avg_demand_mwh"])) for r in rows)
+    assert raw_json.broken_records(spark, f"{scratch}/raw", "energy").count() == 0
