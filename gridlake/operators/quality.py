@@ -119,6 +119,28 @@ def stage_counts(raw_weather: DataFrame, raw_energy: DataFrame, joined: DataFram
     return w.unionByName(e).unionByName(j).unionByName(warn)
 
 
+def stage_counts_by_key(raw_weather: DataFrame, raw_energy: DataFrame, min_rows: int = THIN_DATE_MIN_ROWS) -> DataFrame:
+    """``stage_counts`` straight from the raw feeds, without building the joined rows.
+
+    A city-day joins as many rows as its usable weather records times its usable energy records,
+    so one grouped count of both feeds gives all four figures.
+    """
+    usable_w, usable_e = F.col("temp_mean_f").isNotNull(), F.col("avg_demand_mwh").isNotNull()
+    none = F.lit(0)
+    seen = raw_weather.select("city", "date", F.lit(1).alias("w"), none.alias("e"), usable_w.cast("int").alias("uw"),
+                              none.alias("ue"), none.alias("short")) \
+        .unionByName(raw_energy.select("city", "date", none.alias("w"), F.lit(1).alias("e"), none.alias("uw"), usable_e.cast("int").alias("ue"),
+                                       F.coalesce((usable_e & _short_day()).cast("int"), none).alias("short")))
+    keyed = seen.groupBy("city", "date").agg(*[F.sum(c).alias(c) for c in ("w", "e", "uw", "ue", "short")])
+    known = F.when(F.col("city").isNotNull() & F.col("date").isNotNull(), F.col("uw")).otherwise(0)
+    dated = keyed.groupBy(parse_date("date").alias("date")).agg(
+        F.sum("w").alias("w"), F.sum("e").alias("e"), F.sum(known * F.col("ue")).alias("joined"), F.sum(known * F.col("short")).alias("short"))
+    total = lambda c: F.coalesce(F.sum(c), none).cast("long")
+    warnings = (total("short") > 0).cast("long") + (F.count_if((F.col("joined") > 0) & (F.col("joined") < min_rows)) > 0).cast("long")
+    totals = dated.agg(total("w").alias("raw_weather"), total("e").alias("raw_energy"), total("joined").alias("joined"), warnings.alias("warnings"))
+    return totals.unpivot([], totals.columns, "stage", "rows")
+
+
 def fanout_consistency(raw_energy: DataFrame) -> DataFrame:
     """Landings (region, date, ingested_at) whose cities disagree on the region's figures."""
     figures = F.struct("avg_demand_mwh", "max_demand_mwh", "min_demand_mwh", "hours_collected")

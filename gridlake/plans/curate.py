@@ -104,18 +104,31 @@ def curate_range(spark: SparkSession, root: str, start=None, end=None,
     return res.rows.select([f.name for f in schemas.CURATED.fields])
 
 
-def curate_dates_job(raw_weather: DataFrame, raw_energy: DataFrame, curated_path: str,
-                     clock: dt.datetime) -> DataFrame:
-    """Curate every landed date on its own, all in one pass: a date that fails a hard check keeps
-    what it had and stops no other.
+def passing_dates(raw_weather: DataFrame, raw_energy: DataFrame, clock: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The curated rows of every date that passes the hard checks on its own, and what was found per date.
 
-    Returns ``date``, its joined ``rows`` and ``failed``, the names of the hard checks it fails.
+    The latter has ``date``, its joined ``rows`` and ``failed``, the names of the hard checks it fails.
     """
     joined = curate.weather_demand_join(raw_weather, raw_energy).where("date is not null")
     rows = settle(curate.with_curated_columns(joined, clock), "curated-rows")
     gate = settle(quality.hard_failures_by_date(rows), "curated-dates")
-    passed = rows.join(gate.where("size(failed) = 0"), "date", "left_semi")
-    curated_io.write_curated(passed.select(rows.columns), curated_path)
+    return rows.join(gate.where("size(failed) = 0").select("date"), "date", "left_semi").select(rows.columns), gate
+
+
+def curate_dates_job(raw_weather: DataFrame, raw_energy: DataFrame, curated_path: str,
+                     clock: dt.datetime) -> DataFrame:
+    """Curate every landed date on its own, all in one pass: a date that fails a hard check keeps
+    what it had and stops no other. Returns what ``passing_dates`` found per date.
+    """
+    passed, gate = passing_dates(raw_weather, raw_energy, clock)
+    curated_io.write_curated(passed, curated_path)
+    return gate
+
+
+def add_dates_job(raw_weather: DataFrame, raw_energy: DataFrame, table: str, clock: dt.datetime) -> DataFrame:
+    """Like ``curate_dates_job``, into a named table of the catalog instead of a folder."""
+    passed, gate = passing_dates(raw_weather, raw_energy, clock)
+    curated_io.add_to_table(passed, table)
     return gate
 
 

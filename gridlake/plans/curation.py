@@ -160,8 +160,7 @@ def stage_counts(spark: SparkSession, root: str, start=None, end=None) -> DataFr
     """Raw weather, raw energy and joined row counts of a curation run, and its warnings."""
     w = curate.text_date_range(read_table(spark, root, "raw_weather"), start, end)
     e = curate.text_date_range(read_table(spark, root, "raw_energy"), start, end)
-    joined = curate.in_date_range(curate.weather_demand_join(w, e), start, end)
-    return quality.stage_counts(w, e, joined, quality.dq_report(joined))
+    return quality.stage_counts_by_key(w, e)
 
 
 STAGE_COUNTS_SQL = _J + """SELECT 'raw_weather' AS stage, count(*) AS rows FROM raw_weather

@@ -10,9 +10,9 @@
     {root}/quarantine/energy/
     {root}/curated/year=YYYY/month=MM/day=DD/       Parquet
     {root}/runs/curations/                           Parquet, one row per curation of a date
-    {root}/runs/ledger/run_date=YYYY-MM-DD/          Parquet, one row per run date
-    {root}/runs/metrics/run_id=N/                    Parquet, five rows per run
-    {root}/runs/alerts/run_id=N/                     Parquet, one row per alerted run
+    {root}/runs/ledger/run_month=YYYY-MM/            Parquet, one row per run date
+    {root}/runs/metrics/run_month=YYYY-MM/           Parquet, five rows per run
+    {root}/runs/alerts/run_month=YYYY-MM/            Parquet, one row per alerted run
 
 Every write replaces only the partitions present in the written batch, so reruns
 are idempotent and untouched history stays as it was.
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from gridlake import schemas
 from gridlake.sources import raw_json
+from gridlake.sources.staging import settle
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,33 @@ def landed_with(spark: SparkSession, stored: DataFrame, lake: Lake, feed: str) -
     return stored if extra is None else stored.unionByName(extra)
 
 
+def landed_days(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
+    """The dates a lake holds for a feed, as text, from its folders' names; no record is read.
+
+    A file of three bytes holds the empty record of a date that lost all others.
+    """
+    if not path_exists(spark, lake.raw(feed)):
+        return spark.createDataFrame([], "date string")
+    files = spark.read.format("binaryFile").load(lake.raw(feed)).where("length > 3")
+    return files.select(F.make_date("year", "month", "day").cast("string").alias("date")).distinct()
+
+
+def upsert_by_month(rows: DataFrame, path: str, runs: DataFrame, key: str) -> None:
+    """Add ``rows`` of runs to a table in monthly partitions of ``run_date``.
+
+    They take the place of all stored rows that share a ``key`` with ``runs``. Only the months of
+    ``runs`` are read and written; the merged rows are staged, because a job may not overwrite a
+    partition that it is reading.
+    """
+    spark, month = rows.sparkSession, F.date_format("run_date", "yyyy-MM")
+    rows = rows.withColumn("run_month", month)
+    if path_exists(spark, path):
+        months = [r[0] for r in runs.select(month).distinct().collect()]
+        stored = spark.read.schema(rows.schema).parquet(path).where(F.col("run_month").isin(months))
+        rows = rows.unionByName(stored.join(runs.select(key).distinct(), key, "left_anti").select(rows.columns))
+    write_partitioned(settle(rows, "run-rows"), path, "run_month")
+
+
 def write_partitioned(df: DataFrame, path: str, key: str) -> None:
     """Parquet write replacing only the ``key`` partitions present in ``df``."""
     (df.hint("rebalance", key).write.mode("overwrite")
