@@ -1,16 +1,17 @@
 """Find licence notices in texts with a positional index of rare words.
 
 The words of known notices are weighed by how few documents hold them. Each notice is indexed
-under the rarest word of its key phrase with the word's place in it. A document's occurrences of
-these words each propose where a notice would start, and its key phrase is verified in place. The
-other words may differ; the share in place is the score. Short phrases that name a licence are
-counted besides.
+under the rarest words of its key phrase, with their places in it. A document's occurrences of each
+of these words propose where a notice would start. Where all of a notice's rare words agree on a
+start, its key phrase is verified in place. The other words may differ; the share in place is the
+score. Short phrases that name a licence are counted besides.
 """
 
 from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,12 @@ PHRASES = {
 }
 
 
+# Rare words that must agree on where a notice starts.
+RARE = 2
+# A notice and a start as one number: starts lie below SPAN, and may lie up to LEAD words before the text.
+SPAN, LEAD = 1 << 32, 1 << 10
+
+
 @dataclass(frozen=True)
 class Notice:
     """A licence notice, and the phrase in it that must be found word for word."""
@@ -142,14 +149,14 @@ def scan_licenses(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> Dat
     in their places; a phrase alone counts half. A null text counts as the empty one, which has no words and no labels.
     """
     counts = document_counts(docs, notices)
-    postings: dict[str, list[dict]] = {}
-    for notice in notices:
-        places, key = notice.text.split(), notice.key.split()
-        to_key = next(k for k in range(len(places)) if places[k:k + len(key)] == key)
-        rarest = min((w for w in set(key) if key.count(w) == 1), key=lambda w: (counts.get(w, 0), w))
-        postings.setdefault(rarest, []).append(
-            {"label": notice.label, "words": places, "key": key, "to_key": to_key, "at": to_key + key.index(rarest)})
-    watched = sorted({w for p in PHRASES for w in p.split()} | set(postings))
+    postings: list[dict[str, list[dict]]] = [{} for _ in range(RARE)]
+    for number, notice in enumerate(notices):
+        to_key, key = place_of_key(notice), notice.key.split()
+        rarest = sorted((w for w in set(key) if key.count(w) == 1), key=lambda w: (counts.get(w, 0), w))
+        for k, index in enumerate(postings):
+            word = rarest[min(k, len(rarest) - 1)]
+            index.setdefault(word, []).append({"notice": number, "at": to_key + key.index(word)})
+    watched = sorted({w for p in PHRASES for w in p.split()}.union(*postings))
 
     words = texts(docs).select("doc_id", words_of(F.col("text")).alias("words"))
     hits = words.withColumn("hits", F.filter(
@@ -159,7 +166,7 @@ def scan_licenses(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> Dat
     starts = hits.select(
         "doc_id", "words", F.size("words").cast("long").alias("n_words"),
         *[c.alias(f"phrase{i}") for i, c in enumerate(phrases.values())],
-        standing(postings).alias("notices"))
+        standing(notices, postings).alias("notices"))
     named = labels([(F.size(f"phrase{i}") > 0, label) for i, label in enumerate(PHRASES.values())])
     return starts.select(
         "doc_id", "n_words",
@@ -181,16 +188,30 @@ def follows(phrase: list[str]):
     return test
 
 
-def standing(postings: dict[str, list[dict]]) -> Column:
-    """The notices in a text: each rare word proposes where its notices start, and their key phrases are verified there.
+def place_of_key(notice: Notice) -> int:
+    """How many words of the notice stand before its key phrase."""
+    words, key = notice.text.split(), notice.key.split()
+    return next(k for k in range(len(words)) if words[k:k + len(key)] == key)
+
+
+def standing(notices: tuple[Notice, ...], postings: list[dict[str, list[dict]]]) -> Column:
+    """The notices in a text: starts on which all their rare words agree, with the key phrases verified there.
 
     Each has its ``label`` and the ``share`` of its words that stand in their places.
     """
-    index = F.from_json(F.lit(json.dumps(postings)), (
-        "map<string,array<struct<label:string,words:array<string>,key:array<string>,to_key:int,at:int>>>"))
-    rare = F.filter("hits", lambda h: h["word"].isin(sorted(postings)))
-    return F.flatten(F.transform(rare, lambda h: F.filter(
-        F.transform(index[h["word"]], lambda n: verified(n, h["at"] - n["at"])), lambda n: n.isNotNull())))
+    def proposed(index: dict[str, list[dict]]) -> Column:
+        """Each occurrence's notices and their starts, as one number: notice, then start."""
+        known = F.from_json(F.lit(json.dumps(index)), "map<string,array<struct<notice:long,at:int>>>")
+        rare = F.filter("hits", lambda h: h["word"].isin(sorted(index)))
+        return F.flatten(F.transform(rare, lambda h: F.transform(
+            known[h["word"]], lambda n: n["notice"] * SPAN + h["at"] - n["at"] + LEAD)))
+
+    templates = F.from_json(F.lit(json.dumps([
+        {"label": n.label, "words": n.text.split(), "key": n.key.split(), "to_key": place_of_key(n)} for n in notices])),
+        "array<struct<label:string,words:array<string>,key:array<string>,to_key:int>>")
+    agreed = reduce(F.array_intersect, map(proposed, postings))
+    return F.filter(F.transform(agreed, lambda p: verified(
+        F.get(templates, F.floor(p / SPAN).cast("int")), (p % SPAN - LEAD).cast("int"))), lambda n: n.isNotNull())
 
 
 def verified(notice: Column, start: Column) -> Column:
