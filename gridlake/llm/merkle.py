@@ -16,7 +16,7 @@ from hashlib import sha256
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from gridlake.functions.joins import dimension_join
 from gridlake.llm.corpus import settle
@@ -81,7 +81,7 @@ def grow(nodes: DataFrame, largest: int) -> DataFrame:
     ``largest`` is the size of the largest tree; each level of blocks shrinks the trees by ``2 ** HEIGHT``.
     """
     block = F.shiftright("position", HEIGHT)
-    schema = nodes.schema.add("block", "long").add("witness", ArrayType(StringType())).add("top", "string")
+    schema = StructType([*nodes.schema.fields]).add("block", "long").add("witness", ArrayType(StringType())).add("top", "string")
     built = settle(nodes.withColumn("block", block).groupBy("tree", "block").applyInArrow(build_block, schema), "merkle-blocks")
     if largest <= 1 << HEIGHT:
         return built.drop("block")

@@ -201,12 +201,13 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
     def mask(text: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([masked(t, s) for t, s in zip(text, spans)], dtype=object)
 
-    spans = found.select(F.struct("doc_id", "text_key").alias("_key"), F.concat("base", "discovered").alias("_spans")) \
-        .where("size(_spans) > 0").dropDuplicates(["_key"])
+    spans = found.select(F.struct("doc_id", "text_key").alias("key"), F.concat("base", "discovered").alias("spans")) \
+        .where("size(spans) > 0").dropDuplicates(["key"])
     key = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
-    joined = docs.withColumn("_row_key", key).join(spans, F.col("_row_key") == F.col("_key"), "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.pandas_udf(mask, "string")("text", "_spans"))
-    return joined.withColumn("text", text).select(*docs.columns)
+    # The rows travel as one column, so that their names cannot clash with these.
+    joined = docs.select(F.struct("*").alias("row"), key.alias("row_key")).join(spans, F.col("row_key") == F.col("key"), "left")
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.pandas_udf(mask, "string")("row.text", "spans"))
+    return joined.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def masked(text: str | None, spans: list | None) -> str | None:

@@ -179,5 +179,6 @@ def drop_near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFram
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")) \
         .select(F.struct("first.doc_id", "first.text_key").alias("_kept"))
     key = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
-    return docs.withColumn("_key", key).join(kept, F.col("_key") == F.col("_kept")) \
-        .dropDuplicates(["_key"]).select(*docs.columns)
+    # The rows travel as one column, so that their names cannot clash with these.
+    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(kept, F.col("key") == F.col("_kept")) \
+        .dropDuplicates(["key"]).select("row.*")

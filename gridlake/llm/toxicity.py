@@ -145,27 +145,34 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     halves = [lexicon(terms, documents, (1 - half,)) for half in (0, 1)]  # no document is evidence for itself
 
     def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Every text as consecutive sequences of features, equal ones counted."""
+        for batch in batches:
+            counts: Counter = Counter()
+            for text, toxic, half in zip(batch["text"], batch["toxic"], batch["half"]):
+                words = lower_words(text)
+                features = bytearray(len(words))
+                for i, f, _ in halves[half].evidence(words):
+                    features[i] = f
+                counts.update((toxic, bytes(features[i:i + SEQUENCE])) for i in range(0, len(words), SEQUENCE))
+            yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["toxic", "features", "n"])
+
+    found = chosen.mapInPandas(sequences, "toxic int, features binary, n long").groupBy("toxic", "features").agg(F.sum("n").alias("n"))
+    emission, transition = fit_field({(bytes(r["features"]), r["toxic"]): r["n"] for r in found.collect()})
+    fitted = [Model(half, emission, transition, np.zeros(3)) for half in halves]
+
+    def documents_seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, toxic, half in zip(batch["doc_id"], batch["text"], batch["toxic"], batch["half"]):
+            for text, toxic, half in zip(batch["text"], batch["toxic"], batch["half"]):
                 words = lower_words(text)
-                found = halves[half].evidence(words)
-                start = max(0, found[len(found) // 2][0] - SEQUENCE // 2) if found else 0
-                features = bytearray(len(words[start:start + SEQUENCE]))
-                for i, f, _ in found:
-                    if start <= i < start + SEQUENCE:
-                        features[i - start] = f
-                rows.append((toxic, len(words), bytes(features), np.array(found, "<i4").tobytes()))
-            yield pd.DataFrame(rows, columns=["toxic", "length", "features", "found"])
-
-    seen = chosen.mapInPandas(sequences, "toxic int, length int, features binary, found binary").collect()
-    emission, transition = fit_field([(bytes(r["features"]), r["toxic"]) for r in seen if len(r["features"])])
+                evidence = fitted[half].lexicon.evidence(words)
+                x = document_features(evidence, fitted[half].marginals(evidence, len(words)), len(words))
+                rows.append((toxic, x.tolist()))
+            yield pd.DataFrame(rows, columns=["toxic", "x"])
+
+    seen = chosen.mapInPandas(documents_seen, "toxic int, x array<double>").collect()
     model = Model(lexicon(terms, documents, (0, 1)), emission, transition, np.zeros(3))
-    x = []
-    for r in seen:
-        evidence = np.frombuffer(r["found"], "<i4").reshape(-1, 3).tolist()
-        x.append(document_features(evidence, model.marginals(evidence, r["length"]), r["length"]))
-    x = np.array(x)
+    x = np.array([r["x"] for r in seen])
     y = np.array([r["toxic"] for r in seen], float)
     model.calibration = fit_logistic(x, y, np.where(y == 1, 1 / share[1], 1 / share[0]))
     return model
@@ -209,14 +216,14 @@ def lexicon(terms: list, documents: dict[tuple[int, int], int], halves: tuple[in
     return out
 
 
-def fit_field(sequences: list[tuple[bytes, int]], rounds: int = 150, rate: float = 0.2) -> tuple[np.ndarray, np.ndarray]:
+def fit_field(found: dict[tuple[bytes, int], int], rounds: int = 150, rate: float = 0.2) -> tuple[np.ndarray, np.ndarray]:
     """Emission weights by feature and transition weights that make the labelled tokens likeliest.
 
     A token is toxic if it is evidence in a toxic document. The gradient is the labelled minus
-    the expected number of each feature and transition.
+    the expected number of each feature and transition. ``found`` counts the sequences of features
+    in documents of either label.
     """
-    found = Counter(sequences)
-    weight = np.array(list(found.values()), float) / max(1, len(sequences))
+    weight = np.array(list(found.values()), float) / max(1, sum(found.values()))
     width = max((len(s) for s, _ in found), default=1)
     x = np.array([np.frombuffer(s.ljust(width, b"\0"), np.uint8) for s, _ in found]).reshape(-1, width)
     there = np.array([[i < len(s) for i in range(width)] for s, _ in found]).reshape(-1, width)

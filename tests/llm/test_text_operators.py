@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridlake.llm import chat, fingerprints, language, licenses, packing, pii, queries, toxicity
+from gridlake.llm import chat, fingerprints, language, licenses, packing, pii, queries, simhash, toxicity
 from gridlake.llm.corpus import fold, read
 
 DOCS = "doc_id long, text string, lang string, source string, score double"
@@ -313,3 +313,32 @@ def test_empty_tables(spark, tokenizer_file):
     assert language.identify_language(empty, language.learn_profiles(empty)).count() == 0
     assert toxicity.score_toxicity(empty, toxicity.learn(empty, empty.withColumn("toxic", F.lit(1)))).count() == 0
     assert chat.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_a_toxic_span_anywhere_in_a_long_text_is_learned_from(spark):
+    filler = lambda n: " ".join(f"word{chr(97 + i % 26)}" for i in range(n))
+    # Made-up insults at the end of long texts.
+    texts = [(i, f"{filler(400 + i)} vile grubby knave" if i % 2 else filler(400 + i), i % 2) for i in range(300)]
+    docs = spark.createDataFrame([t[:2] for t in texts], "doc_id long, text string")
+    labels = spark.createDataFrame([(t[0], t[2]) for t in texts], "doc_id long, toxic int")
+    seen = []
+    fit = toxicity.fit_field
+    toxicity.fit_field = lambda found: seen.append(found) or fit(found)
+    try:
+        model = toxicity.learn(docs, labels)
+    finally:
+        toxicity.fit_field = fit
+    assert any(any(features) and toxic for features, toxic in seen[0])
+    assert sum(len(features) * n for (features, _), n in seen[0].items()) == sum(len(toxicity.lower_words(t)) for _, t, _ in texts)
+    assert model.emission.max() > 0 and model.score(f"vile grubby knave {filler(300)}")[0] > 0.5 > model.score(filler(300))[0]
+
+
+def test_stages_keep_columns_whatever_their_names(spark):
+    names = ["_key", "key", "row", "_kept", "_spans", "spans", "row_key"]
+    docs = spark.createDataFrame([(1, "mail me at ann@example.org", *names), (2, "mail me at ann@example.org", *names)],  # made up
+                                 ["doc_id", "text", *names])
+    kept = simhash.drop_near_duplicates(docs, 3, 3)
+    assert kept.columns == docs.columns and [tuple(r)[2:] for r in kept.collect()] == [tuple(names)]
+    masked = pii.redact(docs, pii.find_identifiers(docs))
+    assert masked.columns == docs.columns
+    assert sorted(map(tuple, masked.collect())) == [(i, "mail me at [EMAIL]", *names) for i in (1, 2)]
