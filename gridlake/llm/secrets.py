@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.llm.corpus import settle
+
 KINDS = ("assign", "access", "hex", "guess")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -176,8 +178,9 @@ def rank_words(docs: DataFrame, most: int = DICTIONARY) -> dict[str, int]:
         yield rows()
 
     counted = docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(most).collect()
-    return {r["word"]: i for i, r in enumerate(top, 1)}
+    # Written first: a direct collect would bring every task's most frequent words to the driver.
+    top = settle(counted.orderBy(F.desc("n"), "word").limit(most), "word-ranks").collect()
+    return {r["word"]: i for i, r in enumerate(sorted(top, key=lambda r: (-r["n"], r["word"])), 1)}
 
 
 def find_secrets(docs: DataFrame, ranks: dict[str, int]) -> DataFrame:
