@@ -34,8 +34,10 @@ BREAK = re.compile(r" (?<=\S )(?=\S)")
 REMEMBERED, LONGEST, COUNTED = 1 << 18, 64, 1 << 20
 # Distinct links in one vector, about, and vectors that are filled side by side and then summed.
 SHARD, LANES, FAN = 1 << 20, 16, 4
-# Documents that are looked up together.
+# Documents whose new words are aligned together.
 TOGETHER = 256
+# What may follow an id in the spelling of groups; a word's last id is followed by a line break first.
+MARKS = ",|;\n"
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,16 @@ class Tokenizers:
     second: bytes
 
 
+@dataclass
+class Linked:
+    """Words that both tokenizers spell, with the figures of each and the links of all, in order."""
+
+    words: list[str]
+    figures: np.ndarray  # per word: tokens of either kind, shared ends, links
+    links: np.ndarray
+    groups: list[str]
+
+
 class Aligner:
     """Splits words with both tokenizers and links the tokens that overlap."""
 
@@ -54,51 +66,70 @@ class Aligner:
         self.second = sentencepiece.SentencePieceProcessor(model_proto=tokenizers.second)
         self.pieces = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
                        for i in range(self.second.get_piece_size()) for piece in [self.second.id_to_piece(i)]]
-
-    def tokens(self, word: str) -> tuple[list[int], list[int]] | None:
-        """The ids for a word and the space before it; None if the tokens do not spell it."""
-        a, b, spelled = self.first.encode_ordinary(" " + word), self.second.encode(word), f" {word}".encode()
-        return (a, b) if self.first.decode_bytes(a) == spelled == b"".join(map(self.pieces.__getitem__, b)) else None
-
-    def links(self, a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-        """Every overlapping pair of tokens as one number, in order, and how many of them end each group."""
-        size_a, size_b = (lambda i: len(self.first.decode_single_token_bytes(i))), (lambda i: len(self.pieces[i]))
-        found, groups, i, j = [], [], 0, 0
-        end_a, end_b = size_a(a[0]), size_b(b[0])
-        while True:
-            found.append(a[i] << 32 | b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            if step_a and step_b:
-                groups.append((i + 1, j + 1))
-                if i + 1 == len(a):
-                    return found, groups
-            if step_a:
-                i += 1
-                end_a += size_a(a[i])
-            if step_b:
-                j += 1
-                end_b += size_b(b[j])
+        self.sizes = [np.array([len(token) for token in tokens]) for tokens in (
+            map(self.first.decode_single_token_bytes, range(self.first.n_vocab)), self.pieces)]
+        # Every id as text with each of the marks that may follow it.
+        self.names = np.array([f"{i}{mark}" for i in range(max(map(len, self.sizes))) for mark in MARKS], object)
+
+    def spelled(self, words: list[str]) -> tuple[list[str], list[list[int]]]:
+        """The words whose pieces spell them and the space before them, with their pieces."""
+        ids = self.second.encode(words, num_threads=1)
+        spell = lambda some: b"".join(map(self.pieces.__getitem__, some))
+        if spell(chain.from_iterable(ids)) == "".join([f" {word}" for word in words]).encode():
+            return words, ids
+        good = [(word, some) for word, some in zip(words, ids) if spell(some) == f" {word}".encode()]
+        return [word for word, _ in good], [some for _, some in good]
+
+    def link(self, words: Iterable[str], spell: bool = False) -> Linked:
+        """Align words, all at once: their tokens lie one after another on a line of bytes.
+
+        ``groups`` stays empty unless ``spell`` is set.
+        """
+        # Only words at a text's ends may begin or end with white space; others are encoded together.
+        words = list(words)
+        edges = {word for word in words if word[0].isspace() or word[-1].isspace()}
+        words, second = self.spelled([word for word in words if word not in edges] + list(edges))
+        if not words:
+            return Linked([], np.zeros((0, 4), np.int64), np.zeros(0, np.int64), [])
+        plain = len(words) - sum(map(edges.__contains__, words[-len(edges):])) if edges else len(words)
+        lines = [" " + " ".join(words[:plain])] * (plain > 0) + [f" {word}" for word in words[plain:]]
+        a = np.fromiter(chain.from_iterable(map(self.first.encode_ordinary, lines)), np.int64)
+        b = np.fromiter(chain.from_iterable(second), np.int64)
+        end_a, end_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        stops = np.cumsum([len(word.encode()) + 1 for word in words])
+        ends, shared = np.union1d(end_a, end_b), np.intersect1d(end_a, end_b, assume_unique=True)
+        links = a[np.searchsorted(end_a, ends)] << 32 | b[np.searchsorted(end_b, ends)]
+        figures = np.stack([np.diff(np.searchsorted(e, stops, "right"), prepend=0) for e in (end_a, end_b, shared, ends)], axis=1)
+
+        if not spell:
+            return Linked(words, figures, links, [])
+        # Tokens in the order in which they are written: group by group, the first tokenizer's before the second's.
+        before_a, before_b = (np.append(0, np.searchsorted(e, shared, "right")) for e in (end_a, end_b))
+        group_a, group_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
+        last = np.where(np.isin(shared, stops), MARKS.index("\n"), MARKS.index(";"))
+        names = np.empty(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + before_b[group_a]] = a * len(MARKS) + np.where(shared[group_a] == end_a, MARKS.index("|"), 0)
+        names[np.arange(len(b)) + before_a[group_b + 1]] = b * len(MARKS) + np.where(shared[group_b] == end_b, last[group_b], 0)
+        return Linked(words, figures, links, "".join(self.names[names].tolist()).split("\n")[:-1])
 
 
 def words_of(text: str | None) -> list[str]:
+    """The text cut at every space between two words."""
     return BREAK.split(text) if text else []
 
 
-class Links(dict):
-    """The distinct links of each word; of a word that its tokens do not spell, None."""
+def remember(known: dict, texts: list[list[str]], describe) -> None:
+    """Adds to ``known`` what ``describe`` yields for the words that are new; words that it leaves out become None."""
+    if len(known) >= REMEMBERED:
+        known.clear()
+    new = set(chain.from_iterable(texts)) - known.keys()
+    known.update(dict.fromkeys(new))
+    known.update(describe(new))
 
-    def __init__(self, aligner: Aligner):
-        super().__init__()
-        self.aligner = aligner
 
-    def __missing__(self, word: str) -> frozenset | None:
-        tokens = self.aligner.tokens(word)
-        found = tokens and frozenset(self.aligner.links(*tokens)[0])
-        if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = found
-        return found
+def forget_long(known: dict, texts: list[list[str]]) -> None:
+    for word in {w for words in texts for w in words if len(w) > LONGEST}:
+        del known[word]
 
 
 def scramble(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -178,21 +209,29 @@ class LinkCounts:
 def tally(docs: DataFrame, tokenizers: Broadcast) -> DataFrame:
     """``link``, and in how many of the documents that a ``task`` saw together it stands."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, counts = Links(Aligner(tokenizers.value)), Counter()
+        aligner, known, counts = Aligner(tokenizers.value), {}, Counter()
         task = TaskContext.get().partitionId()
 
+        def distinct(words: Iterable[str]) -> Iterator[tuple[str, frozenset]]:
+            linked = aligner.link(words)
+            links, stops = linked.links.tolist(), np.cumsum(linked.figures[:, 3]).tolist()
+            return ((word, frozenset(links[start:stop])) for word, start, stop in zip(linked.words, [0, *stops], stops))
+
         def rows() -> pd.DataFrame:
             return pd.DataFrame({"task": task, "link": np.fromiter(counts.keys(), np.int64, len(counts)),
                                  "documents": np.fromiter(counts.values(), np.int64, len(counts))})
 
-        for batch in batches:
-            for text in batch["text"]:
-                found = [known[word] for word in set(words_of(text))]
+        for some in batched((text for batch in batches for text in batch["text"]), TOGETHER):
+            split = [words_of(text) for text in some]
+            remember(known, split, distinct)
+            for words in split:
+                found = [known[word] for word in set(words)]
                 if None not in found:
                     counts.update(set().union(*found))
-                if len(counts) >= COUNTED:
-                    yield rows()
-                    counts.clear()
+            forget_long(known, split)
+            if len(counts) >= COUNTED:
+                yield rows()
+                counts.clear()
         yield rows()
 
     return docs.select("text").mapInPandas(count, "task int, link long, documents long")
@@ -270,42 +309,29 @@ def align(docs: DataFrame, tokenizers: Broadcast, counted: LinkCounts) -> DataFr
     A text that is null, empty or not spelled by the tokens has zeros and an empty text. Repeated
     rows are aligned each.
     """
-    def described(aligner: Aligner, words: Iterable[str]) -> Iterator[tuple[str, tuple | None]]:
-        """The columns' shares of each word."""
-        tokens = {word: aligner.tokens(word) for word in words}
-        linked = {word: aligner.links(*t) for word, t in tokens.items() if t}
-        counts, best = counted(np.fromiter(chain.from_iterable(found for found, _ in linked.values()), np.int64))
-        at = 0
-        for word, t in tokens.items():
-            if not t:
-                yield word, None
-                continue
-            (a, b), (found, ends) = t, linked[word]
-            groups = ";".join(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:l]))}"
-                              for (i, j), (k, l) in zip([(0, 0), *ends], ends))
-            to = at + len(found)
-            yield word, (len(a), len(b), len(ends), len(found), int(best[at:to].sum()), int(counts[at:to].sum()), groups)
-            at = to
-
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner, known = Aligner(tokenizers.value), {}
-        for batch in batches:
-            for some in batched(zip(batch["place"], batch["text"]), TOGETHER):
-                split = [words_of(text) for _, text in some]
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                known.update(described(aligner, set(chain.from_iterable(split)) - known.keys()))
-                out = []
-                for words in split:
-                    found = [known[word] for word in words]
-                    if not found or None in found:
-                        out.append((0, 0, 0, 0, 0, 0, ""))
-                    else:
-                        *numbers, groups = zip(*found)
-                        out.append((*map(sum, numbers), ";".join(groups)))
-                for word in [w for w in set(chain.from_iterable(split)) if len(w) > LONGEST]:
-                    del known[word]
-                yield pd.DataFrame(out, columns=COLUMNS).assign(doc_id=[doc for doc, _ in some])
+
+        def described(words: Iterable[str]) -> Iterator[tuple[str, tuple]]:
+            """The columns' shares of each word."""
+            linked = aligner.link(words, spell=True)
+            counts, best = counted(linked.links)
+            starts = np.cumsum(linked.figures[:, 3]) - linked.figures[:, 3]
+            looked_up = [np.add.reduceat(x.astype(np.int64), starts) if len(starts) else starts for x in (best, counts)]
+            return zip(linked.words, zip(*linked.figures.T.tolist(), *[x.tolist() for x in looked_up], linked.groups))
+
+        for some in batched(((doc, text) for batch in batches for doc, text in zip(batch["place"], batch["text"])), TOGETHER):
+            split, out = [words_of(text) for _, text in some], []
+            remember(known, split, described)
+            for words in split:
+                found = [known[word] for word in words]
+                if not found or None in found:
+                    out.append((0, 0, 0, 0, 0, 0, ""))
+                else:
+                    *numbers, groups = zip(*found)
+                    out.append((*map(sum, numbers), ";".join(groups)))
+            forget_long(known, split)
+            yield pd.DataFrame(out, columns=COLUMNS).assign(doc_id=[doc for doc, _ in some])
 
     placed = texts(docs).select(F.col("doc_id").cast("string").alias("place"), "text")
     numbers = ", ".join(f"{c} long" for c in COLUMNS[:-1])
