@@ -3,8 +3,9 @@
 Two fingerprints that differ in at most ``r`` of 64 bits agree in at least two of ``r + 2``
 blocks of bits. Every distinct fingerprint is therefore sent to one shard for each pair of
 blocks, and each shard builds a BK-tree: children hang below a node by their integer Hamming
-distance to it, and a search follows only edges within the radius of its own distance. No
-pair within the radius is missed, whatever the size of the corpus.
+distance to it, and a search follows only edges within the radius of its own distance. A crowded
+shard is split by the same rule: its other bits are cut into finer blocks, of which all but ``r``
+must agree. No pair within the radius is missed, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from gridlake.llm.corpus import settle, texts
 
 BITS = 64
 SEED = 42
+# Shards with more fingerprints than this are split.
+CROWD = 1 << 15
+# Blocks that must agree, beside the shard's own two, in a split shard.
+FINER = 5
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -110,17 +115,44 @@ class ShardTree:
                 yield code, self.codes[first]
 
 
-def near_links(codes: DataFrame, radius: int) -> DataFrame:
-    """Links (a, b) between distinct fingerprints that join all pairs within ``radius`` bits."""
-    edges = np.linspace(0, BITS, radius + 3).astype(int)
-    blocks = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:])]
-    masks = [int(np.array([a | b], np.uint64).view(np.int64)[0]) for a, b in combinations(blocks, 2)]
+def block_masks(bits: list[int], blocks: int, equal: int) -> list[int]:
+    """Masks of every choice of ``equal`` blocks, where ``bits`` are cut into ``blocks`` of like size."""
+    parts = [sum(1 << int(bit) for bit in part) for part in np.array_split(np.array(bits, int), blocks)]
+    return [sum(chosen) for chosen in combinations(parts, equal)]
 
+
+def signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
+def shards(codes: DataFrame, radius: int, crowd: int) -> DataFrame:
+    """``mask``, ``part`` and ``code``: the shards of each fingerprint, named by the bits they share.
+
+    A split shard multiplies its fingerprints by a fixed number (56 for a radius of 3) and leaves
+    at most ``radius`` of the finer blocks free, so that its parts hold no more than 2^15
+    fingerprints for that radius, however many near copies the corpus has.
+    """
+    coarse = block_masks(list(range(BITS)), radius + 2, 2)
+    finer = [[signed(mask | more) for more in block_masks(
+        [bit for bit in range(BITS) if not mask >> bit & 1], radius + FINER, FINER)] for mask in coarse]
+    dealt = codes.select("code", F.posexplode(F.lit([signed(m) for m in coarse])).alias("pair", "mask")) \
+        .withColumn("part", F.col("code").bitwiseAND(F.col("mask")))
+    crowded = dealt.groupBy("pair", "part").count().where(F.col("count") > crowd).select("pair", "part", F.lit(True).alias("split"))
+    masks = F.when(F.col("split"), F.element_at(F.lit(finer), F.col("pair") + 1)).otherwise(F.array("mask"))
+    return dealt.join(crowded, ["pair", "part"], "left").select("code", F.explode(masks).alias("mask")) \
+        .select("mask", F.col("code").bitwiseAND(F.col("mask")).alias("part"), "code")
+
+
+def near_links(codes: DataFrame, radius: int, crowd: int = CROWD) -> DataFrame:
+    """Links (a, b) between distinct fingerprints that join all pairs within ``radius`` bits.
+
+    Shards of more than ``crowd`` fingerprints are split; this changes where pairs are found, not which.
+    """
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
         for batch in batches:
             rows = batch if kept is None else pd.concat([kept, batch])
-            last = len(rows) - int(((rows["pair"] == rows["pair"].iloc[-1]) & (rows["part"] == rows["part"].iloc[-1])).sum())
+            last = len(rows) - int(((rows["mask"] == rows["mask"].iloc[-1]) & (rows["part"] == rows["part"].iloc[-1])).sum())
             kept = rows.iloc[last:]
             yield linked(rows.iloc[:last])
         if kept is not None:
@@ -128,9 +160,9 @@ def near_links(codes: DataFrame, radius: int) -> DataFrame:
 
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
         """``rows`` holds whole shards, each in one run."""
-        pair, part, code = (rows[c].to_numpy() for c in ("pair", "part", "code"))
+        mask, part, code = (rows[c].to_numpy() for c in ("mask", "part", "code"))
         code = code.astype(np.int64).view(np.uint64)
-        change = np.flatnonzero((pair[1:] != pair[:-1]) | (part[1:] != part[:-1])) + 1
+        change = np.flatnonzero((mask[1:] != mask[:-1]) | (part[1:] != part[:-1])) + 1
         bounds = np.concatenate([[0], change, [len(rows)]])
         found = []
         for i in np.flatnonzero(np.diff(bounds) > 1):
@@ -140,9 +172,7 @@ def near_links(codes: DataFrame, radius: int) -> DataFrame:
             found.extend(tree.links())
         return pd.DataFrame(np.array(found, np.uint64).reshape(-1, 2).view(np.int64), columns=["a", "b"])
 
-    shards = codes.select("code", F.posexplode(F.array(*[F.lit(m) for m in masks])).alias("pair", "mask")) \
-        .select("pair", F.col("code").bitwiseAND(F.col("mask")).alias("part"), "code")
-    return shards.repartition("pair", "part").sortWithinPartitions("pair", "part", "code") \
+    return shards(codes, radius, crowd).repartition("mask", "part").sortWithinPartitions("mask", "part", "code") \
         .mapInPandas(search, "a long, b long")
 
 

@@ -63,6 +63,32 @@ def test_links_join_all_close_fingerprints(spark):
     assert closure(codes, lambda a, b: (a, b) in linked or (b, a) in linked) == want
 
 
+def test_a_crowded_shard_is_split_without_losing_links(spark):
+    pick = random.Random(12)
+    centre, codes = pick.getrandbits(64), set()
+    while len(codes) < 600:
+        code = centre
+        for bit in pick.sample(range(64), pick.randint(0, 7)):
+            code ^= 1 << bit
+        codes.add(code)
+    frame = spark.createDataFrame([(simhash.signed(c),) for c in codes], "code long")
+    near = lambda a, b: (a ^ b).bit_count() <= 3
+    want = closure(codes, near)
+    whole, split = (simhash.shards(frame, 3, crowd).groupBy("mask", "part").count().agg(F.max("count")).first()[0]
+                    for crowd in (1000, 20))
+    assert split < whole
+    for crowd in (1000, 20):
+        links = {(r["a"] % (1 << 64), r["b"] % (1 << 64)) for r in simhash.near_links(frame, 3, crowd).collect()}
+        assert closure(codes, lambda a, b: (a, b) in links or (b, a) in links) == want
+
+
+def test_split_shards_are_bounded():
+    coarse = simhash.block_masks(list(range(64)), 5, 2)
+    for mask in coarse:
+        rest = [bit for bit in range(64) if not mask >> bit & 1]
+        assert max(64 - (mask | m).bit_count() for m in simhash.block_masks(rest, 8, 5)) <= 15
+
+
 def test_fingerprint_bits_match_a_plain_count(spark):
     import xxhash
     for text in ["a b", "One two  three x four", prose(3, 50)]:
