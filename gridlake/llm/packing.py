@@ -2,7 +2,7 @@
 
 The documents of a partition form one stream of tokens. Dynamic programming chooses where to
 cut it into windows: at the end of a document or, at a small penalty, of a sentence, so that
-padding plus penalties is smallest. The best predecessor of a cut lies in a sliding range of
+padding plus penalties is smallest. Only a sentence longer than a window is cut within. The best predecessor of a cut lies in a sliding range of
 earlier ones and is kept at the head of a monotone queue, so the cost is linear.
 """
 
@@ -24,7 +24,7 @@ WINDOW = 2048
 END_OF_DOCUMENT = 1
 # Penalties in padded tokens: a cut between two sentences, and one within a sentence.
 SENTENCE_CUT, WORD_CUT = 8.0, 24.0
-# Within a sentence, a cut is allowed after every so many tokens.
+# Within a sentence that fits no window, a cut is allowed after every so many tokens.
 STRIDE = 48
 # Windows that are planned together.
 HORIZON = 64
@@ -104,8 +104,8 @@ class Stream:
             cost = np.full(len(ends), SENTENCE_CUT)
             cost[-1] = 0.0
             gaps = np.diff(ends, prepend=0)
-            if gaps.max() > limit:
-                more = np.concatenate([np.arange(e - g + limit, e, limit) for e, g in zip(ends, gaps) if g > limit])
+            if gaps.max() > self.window:
+                more = np.concatenate([np.arange(e - g + limit, e, limit) for e, g in zip(ends, gaps) if g > self.window])
                 ends, cost = np.concatenate([ends, more]), np.concatenate([cost, np.full(len(more), WORD_CUT)])
                 order = np.argsort(ends, kind="stable")
                 ends, cost = ends[order], cost[order]

@@ -299,6 +299,16 @@ def test_pieces_rebuild_every_document(spark, tokenizer_file):
     assert sum(len(b) for p in pieces.values() for _, b, _ in p) / 4 > 0.9 * 512 * len(sequences)
 
 
+def test_only_sentences_longer_than_a_window_are_cut_within(spark, tokenizer_file):
+    pick = random.Random(11)
+    texts = [" ".join("word " * pick.randint(3, 90) + "end." for _ in range(40)) for _ in range(8)] + ["word " * 1000]
+    encoder = packing.TextEncoder(open(tokenizer_file, encoding="utf-8").read())
+    ids = [encoder.encode(t) for t in texts]
+    starts = [(r["doc_id"], r["start"]) for r in packing.pack_documents(docs_of(spark, texts), tokenizer_file, 256).collect()]
+    within = {doc for doc, start in starts if start and not encoder.ends_sentence[ids[doc][start - 1]]}
+    assert within == {8} and len(starts) > 60
+
+
 def test_fold_is_the_crc_of_the_digits(spark):
     import zlib
     got = spark.range(50).select("id", fold("id", 4).alias("f")).collect()
