@@ -2,15 +2,19 @@
 
 All fits are built from sufficient statistics (sums of products) computed by one
 grouped aggregation, so the data is never gathered into a task per region; the
-small per-region systems are then solved with column expressions.
+small per-region systems are then solved with column expressions. Models that read the
+region-days more than once store them first, so that the feeds are joined once.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.numeric import mean_double
+from gridlake.sources.staging import settle
 
 BASE_TEMP_F = 65.0
 
@@ -22,6 +26,10 @@ def region_days(joined: DataFrame) -> DataFrame:
         mean_double("avg_demand_mwh").alias("demand"))
 
 
+def stored_region_days(joined: DataFrame) -> DataFrame:
+    return settle(region_days(joined), "region-days")
+
+
 def regional_temp_sensitivity(joined: DataFrame) -> DataFrame:
     """Per region: change of daily mean demand per 10 °F, intercept at 0 °F and r²."""
     rd = region_days(joined)
@@ -82,7 +90,7 @@ def demand_temperature_model(joined: DataFrame, base_f: float = BASE_TEMP_F) ->
     coefficients (a small table), which keeps the error exact rather than derived from
     differences of large sums.
     """
-    rd = (region_days(joined)
+    rd = (stored_region_days(joined)
           .withColumn("hdd", F.greatest(F.lit(0.0), F.lit(base_f) - F.col("temp")))
           .withColumn("cdd", F.greatest(F.lit(0.0), F.col("temp") - F.lit(base_f))))
     fit = _solve(_sums(rd, ["region_id"], "hdd", "cdd", "demand"))
@@ -111,7 +119,7 @@ def balance_point_temperature(joined: DataFrame, low_f: float = 40.0, high_f: fl
     candidate wins.
     """
     steps = int(round((high_f - low_f) / step_f))
-    rd = region_days(joined)
+    rd = stored_region_days(joined)
     days = rd.groupBy("region_id").agg(F.count(F.lit(1)).alias("days"))
     cand = rd.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(steps)))) \
         .withColumn("t", F.lit(low_f) + F.col("k") * F.lit(step_f)) \
@@ -140,17 +148,20 @@ def balance_point_temperature(joined: DataFrame, low_f: float = 40.0, high_f: fl
                     F.col("m.b").alias("b"), F.col("m.c").alias("c"), F.col("m.sse").alias("sse")))
 
 
-def demand_forecast_backtest(joined: DataFrame, cutoff, base_f: float = BASE_TEMP_F) -> DataFrame:
+def demand_forecast_backtest(joined: DataFrame, cutoff=None, base_f: float = BASE_TEMP_F) -> DataFrame:
     """Held-out accuracy of the degree-day model per region.
 
     The model is fitted on region-days before ``cutoff`` and scored on the region-days
-    from ``cutoff`` on: mean absolute error, mean absolute percentage error (over days
+    from ``cutoff`` (by default, after 80 % of the span) on: mean absolute error, mean absolute percentage error (over days
     with non-zero demand) and the bias (mean of prediction minus actual). Regions whose
     training fit is rank-deficient, or that have no held-out day, give no row.
     """
-    rd = (region_days(joined)
+    rd = (stored_region_days(joined)
           .withColumn("hdd", F.greatest(F.lit(0.0), F.lit(base_f) - F.col("temp")))
           .withColumn("cdd", F.greatest(F.lit(0.0), F.col("temp") - F.lit(base_f))))
+    if cutoff is None:
+        first, last = rd.agg(F.min("date"), F.max("date")).first()
+        cutoff = first + dt.timedelta(days=int((last - first).days * 0.8)) if first else dt.date(1, 1, 1)
     before = F.col("date") < F.lit(cutoff).cast("date")
     fit = _solve(_sums(rd.where(before), ["region_id"], "hdd", "cdd", "demand"))
     fit = fit.where(F.col("full_rank") & (F.col("n") >= 3)).select(
@@ -174,7 +185,7 @@ def weather_adjusted_trend(joined: DataFrame, base_f: float = BASE_TEMP_F) -> Da
     with fewer than three region-days, or whose days do not determine the fit, give no row.
     """
     c = F.col
-    rd = (region_days(joined)
+    rd = (stored_region_days(joined)
           .withColumn("hdd", F.greatest(F.lit(0.0), F.lit(base_f) - c("temp")))
           .withColumn("cdd", F.greatest(F.lit(0.0), c("temp") - F.lit(base_f))))
     normal = rd.groupBy("region_id").agg(F.avg("hdd").alias("normal_hdd"), F.avg("cdd").alias("normal_cdd"))

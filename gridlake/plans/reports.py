@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators import models, reports
 from gridlake.operators.curate import clean_weather
 from gridlake.plans.common import (BAND_SQL, JOINED_SQL, LABEL_SQL, RANGE_SQL, SEASON_SQL,
-                                   date_span, joined_rows, sql_mean, sql_round_mean,
+                                   joined_rows, sql_mean, sql_round_mean,
                                    sql_round_value)
 from gridlake.sources.tables import read_table
 
@@ -225,11 +223,7 @@ FROM raw_weather WHERE temp_mean_f IS NOT NULL GROUP BY ALL"""
 
 def demand_forecast_backtest(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     """Degree-day model fitted on the first 80 % of the joined span, scored on the rest."""
-    joined = joined_rows(spark, root)
-    if cutoff is None:
-        lo, hi = date_span((joined, "date"))
-        cutoff = lo + dt.timedelta(days=int((hi - lo).days * 0.8)) if lo else dt.date(1, 1, 1)
-    return models.demand_forecast_backtest(joined, cutoff)
+    return models.demand_forecast_backtest(joined_rows(spark, root), cutoff)
 
 
 def extreme_spells(spark: SparkSession, root: str) -> DataFrame:

@@ -36,3 +36,10 @@ def test_no_python_in_reports(spark, data_dir):
     for fn in (reports.seasonal_demand, reports.city_profile, demand.hourly_to_daily):
         p = plan_of(fn(spark, os.path.join(data_dir, "sf0.001")))
         assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_models_join_the_feeds_once(spark, data_dir):
+    for fn in (reports.demand_temperature_model, reports.balance_point_temperature,
+               reports.demand_forecast_backtest, reports.weather_adjusted_trend):
+        files = fn(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
+        assert files and all("region-days" in f for f in files)
