@@ -127,8 +127,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
 
     About ``sample`` labels of either class are drawn by a hash of their identifier, and only the
     drawn documents' texts leave the scan. The same text counts once; rows with a null label are
-    left out, and a document with both labels is toxic. Without documents of both classes nothing
-    is toxic and every score is 0.
+    left out, and a document with both labels is toxic. Without documents of both classes, or
+    without words that tell them apart, nothing is toxic and every score is 0.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -140,7 +140,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
                     .withColumn("half", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)).cast("int")), "toxic-sample")
 
     terms, documents = count_terms(chosen)
-    if len({label for _, label in documents}) < 2:
+    whole = lexicon(terms, documents, (0, 1))
+    if len({label for _, label in documents}) < 2 or not (whole.words or whole.stems):
         return Model(Lexicon(), np.zeros(FEATURES), np.array([[0.0, -5.0], [0.0, 0.0]]), np.array([-1000.0, 0.0, 0.0]))
     halves = [lexicon(terms, documents, (1 - half,)) for half in (0, 1)]  # no document is evidence for itself
 
@@ -171,7 +172,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
             yield pd.DataFrame(rows, columns=["toxic", "x"])
 
     seen = chosen.mapInPandas(documents_seen, "toxic int, x array<double>").collect()
-    model = Model(lexicon(terms, documents, (0, 1)), emission, transition, np.zeros(3))
+    model = Model(whole, emission, transition, np.zeros(3))
     x = np.array([r["x"] for r in seen])
     y = np.array([r["toxic"] for r in seen], float)
     model.calibration = fit_logistic(x, y, np.where(y == 1, 1 / share[1], 1 / share[0]))
@@ -225,34 +226,38 @@ def fit_field(found: dict[tuple[bytes, int], int], rounds: int = 150, rate: floa
     """
     weight = np.array(list(found.values()), float) / max(1, sum(found.values()))
     width = max((len(s) for s, _ in found), default=1)
-    x = np.array([np.frombuffer(s.ljust(width, b"\0"), np.uint8) for s, _ in found]).reshape(-1, width)
-    there = np.array([[i < len(s) for i in range(width)] for s, _ in found]).reshape(-1, width)
-    toxic = (x > 0) & np.array([t == 1 for _, t in found]).reshape(-1, 1)
-    before = np.concatenate([np.zeros((len(x), 1), bool), toxic[:, :-1]], axis=1)
-    seen = lambda where: np.bincount(x[where], (weight[:, None] * where)[where], FEATURES)
-    gold = np.concatenate([seen(toxic)[1:], [(weight[:, None] * (toxic & ~before)).sum(), (weight[:, None] * (toxic & before)).sum()]])
+    # Rows are places and columns are sequences, so that each step below reads memory in order.
+    x = np.frombuffer(b"".join(s.ljust(width, b"\0") for s, _ in found), np.uint8).reshape(-1, width).T.copy()
+    there = np.arange(width)[:, None] < np.array([len(s) for s, _ in found], int)
+    toxic = (x > 0) & np.array([t == 1 for _, t in found], bool)
+    before = np.concatenate([np.zeros((1, x.shape[1]), bool), toxic[:-1]])
+    gold = np.concatenate([np.bincount(x[toxic], (weight * toxic)[toxic], FEATURES)[1:],
+                           [(weight * (toxic & ~before)).sum(), (weight * (toxic & before)).sum()]])
     theta, mean, spread = np.concatenate([np.zeros(FEATURES - 1), [-3.0, -3.0]]), 0.0, 0.0
+    evident = x > 0
+    features = x[evident]
     for step in range(1, rounds + 1):
         emission, enter, stay = np.append(0.0, theta[:-2]), np.exp(theta[-2]), np.exp(theta[-1])
         push = np.exp(emission)[x]
-        clean, bad = np.ones(len(x)), np.zeros(len(x))
+        clean, bad = np.ones(x.shape[1]), np.zeros(x.shape[1])
         states = []
         for i in range(width):
             states.append((clean, bad))
-            a, b = clean + bad, (clean * enter + bad * stay) * push[:, i]
-            total = a + b
-            clean, bad = np.where(there[:, i], a / total, clean), np.where(there[:, i], b / total, bad)
-        later_clean, later_bad = np.ones(len(x)), np.ones(len(x))
-        expected = np.zeros_like(theta)
+            b = (clean * enter + bad * stay) * push[i]
+            bad = b / (clean + bad + b)
+            clean = 1 - bad
+        later_clean, later_bad = np.ones(x.shape[1]), np.ones(x.shape[1])
+        expected, marginal = np.zeros_like(theta), np.empty(x.shape)
         for i in range(width - 1, -1, -1):
             clean, bad = states[i]
-            enters, stays = clean * enter * push[:, i] * later_bad, bad * stay * push[:, i] * later_bad
-            total = enters + stays + (clean + bad) * later_clean
-            share = weight * there[:, i] / total
-            expected[-2:] += (enters * share).sum(), (stays * share).sum()
-            expected[:-2] += np.bincount(x[:, i], (enters + stays) * share, FEATURES)[1:]
-            a, b = later_clean + enter * push[:, i] * later_bad, later_clean + stay * push[:, i] * later_bad
-            later_clean, later_bad = np.where(there[:, i], a / (a + b), later_clean), np.where(there[:, i], b / (a + b), later_bad)
+            into = push[i] * later_bad
+            enters, stays = clean * enter * into, bad * stay * into
+            share = weight * there[i] / (enters + stays + (clean + bad) * later_clean)
+            expected[-2:] += enters @ share, stays @ share
+            marginal[i] = (enters + stays) * share
+            a, b = later_clean + enter * into, later_clean + stay * into
+            later_clean, later_bad = np.where(there[i], a / (a + b), later_clean), np.where(there[i], b / (a + b), later_bad)
+        expected[:-2] = np.bincount(features, marginal[evident], FEATURES)[1:]
         slope = gold - expected - 1e-4 * theta
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
         theta = theta + rate * mean / (1 - 0.9 ** step) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)

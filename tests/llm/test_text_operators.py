@@ -352,3 +352,9 @@ def test_stages_keep_columns_whatever_their_names(spark):
     masked = pii.redact(docs, pii.find_identifiers(docs))
     assert masked.columns == docs.columns
     assert sorted(map(tuple, masked.collect())) == [(i, "mail me at [EMAIL]", *names) for i in (1, 2)]
+
+
+def test_training_texts_without_words_make_nothing_toxic(spark):
+    docs = spark.createDataFrame([(1, "12 34"), (2, "56"), (3, "a plain text")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    assert toxicity.drop_toxic(docs, toxicity.learn(docs, labels)).count() == 3
