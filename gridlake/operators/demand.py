@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake import schemas
-from gridlake.functions.dates import as_date
+from gridlake.functions.dates import as_date, parse_date
 from gridlake.functions.labels import season
 from gridlake.functions.joins import dimension_join
 from gridlake.functions.numeric import decimal_text, round_half_even
+from gridlake.functions.text import fold_name
 
 # The hourly period text is a UTC hour, ``YYYY-MM-DDTHH``.
 PERIOD_FORMAT = "yyyy-MM-dd'T'HH"
 
+FIGURES = ("avg_demand_mwh", "max_demand_mwh", "min_demand_mwh", "hours_collected")
+
 # Retry rule of the demand API: at most five attempts.
 MAX_ATTEMPTS = 5
 
@@ -102,6 +105,41 @@ def region_fanout(daily: DataFrame, city_regions: DataFrame) -> DataFrame:
                          "min_demand_mwh", "hours_collected", *extra)
 
 
+def name_mismatches(city_regions: DataFrame, cities: DataFrame) -> DataFrame:
+    """Map rows whose city is a listed one but for case, white space or Unicode form.
+
+    ``map_city``, ``weather_city`` and ``region_id``; where several listed cities fit, the first
+    by code point is meant, so a map row never gives two.
+    """
+    unlisted = city_regions.join(cities.select("city"), "city", "left_anti")
+    listed = cities.groupBy(fold_name("city").alias("name")).agg(F.min("city").alias("weather_city"))
+    return unlisted.withColumn("name", fold_name("city")).join(listed, "name").select(
+        F.col("city").alias("map_city"), "weather_city", "region_id")
+
+
+def respelt_map(city_regions: DataFrame, cities: DataFrame) -> DataFrame:
+    """The city map in the weather feed's spelling, rows that are then equal once."""
+    names = name_mismatches(city_regions, cities).select(F.col("map_city").alias("city"), "weather_city").distinct()
+    return city_regions.join(names, "city", "left").select(
+        F.coalesce("weather_city", "city").alias("city"), "region_id").distinct()
+
+
+def restated_history(landed: DataFrame, city_regions: DataFrame) -> DataFrame:
+    """All landed demand as if every landing had used the given city map.
+
+    A region-day's figures are those of its latest landing (within it, of the city that comes
+    first by code point), copied to every city the map gives the region now. Two aggregations pick
+    them, so the many landed copies of a region-day shrink before they are shuffled.
+    """
+    record = F.struct(*FIGURES, "ingested_at").alias("record")
+    latest = (landed.where(F.col("avg_demand_mwh").isNotNull())
+              .select("region_id", parse_date("date").alias("date"), "ingested_at", "city", record)
+              .where(F.col("date").isNotNull())
+              .groupBy("region_id", "date", "ingested_at").agg(F.min_by("record", "city").alias("record"))
+              .groupBy("region_id", "date").agg(F.max_by("record", "ingested_at").alias("record")))
+    return region_fanout(latest.select("region_id", "date", "record.*"), city_regions)
+
+
 def distinct_regions(city_regions: DataFrame) -> DataFrame:
     """Distinct region ids with the number of map rows for each."""
     return city_regions.groupBy("region_id").agg(F.count(F.lit(1)).alias("cities"))

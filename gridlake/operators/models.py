@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions.numeric import mean_double
+from gridlake.functions.numeric import exact, mean_double
+from gridlake.operators.curate import clean_energy, clean_weather
+from gridlake.operators.quality import implausible_demand, implausible_temperature
 from gridlake.sources.staging import settle
 
 BASE_TEMP_F = 65.0
@@ -90,7 +92,12 @@ def demand_temperature_model(joined: DataFrame, base_f: float = BASE_TEMP_F) ->
     coefficients (a small table), which keeps the error exact rather than derived from
     differences of large sums.
     """
-    rd = (stored_region_days(joined)
+    return degree_day_fit(stored_region_days(joined), base_f)
+
+
+def degree_day_fit(region_days: DataFrame, base_f: float = BASE_TEMP_F) -> DataFrame:
+    """The fit of ``demand_temperature_model`` to stored region-days with ``temp`` and ``demand``."""
+    rd = (region_days
           .withColumn("hdd", F.greatest(F.lit(0.0), F.lit(base_f) - F.col("temp")))
           .withColumn("cdd", F.greatest(F.lit(0.0), F.col("temp") - F.lit(base_f))))
     fit = _solve(_sums(rd, ["region_id"], "hdd", "cdd", "demand"))
@@ -106,6 +113,36 @@ def demand_temperature_model(joined: DataFrame, base_f: float = BASE_TEMP_F) ->
         F.sqrt(F.col("sse") / F.col("days")).alias("rmse"))
 
 
+def demand_gap_fill(raw_weather: DataFrame, raw_energy: DataFrame, city_regions: DataFrame,
+                    start, end, base_f: float = BASE_TEMP_F) -> DataFrame:
+    """Each region's demand for every day of ``[start, end]``: measured, else estimated from temperature.
+
+    A region's temperature is the mean over the weather records of its mapped cities, so a day
+    whose energy fetch failed still has one. Implausible values count as absent, in the means and in
+    the fit. Days without a temperature, and regions without a usable fit, stay ``missing``.
+    Weather is summed per city and day before the map copies it to the regions.
+    """
+    c = F.col
+    city_days = (clean_weather(raw_weather).where(~implausible_temperature()).groupBy("city", "date")
+                 .agg(F.sum(exact("temp_mean_f")).alias("total"), F.count("temp_mean_f").alias("n")))
+    temps = (city_days.join(city_regions.select("city", "region_id"), "city").groupBy("region_id", "date")
+             .agg((F.sum("total").cast("double") / F.sum("n")).alias("temp")))
+    measured = (clean_energy(raw_energy).where(~implausible_demand()).groupBy("region_id", "date")
+                .agg(mean_double("avg_demand_mwh").alias("demand")))
+    days = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    spine = raw_energy.select("region_id").distinct().withColumn("date", F.explode(days))
+    rd = settle(spine.join(temps, ["region_id", "date"], "left").join(measured, ["region_id", "date"], "left"),
+                "region-days")
+    fit = degree_day_fit(rd.where("temp is not null and demand is not null"), base_f).drop("days")
+    estimate = (c("base") + c("heat") * F.greatest(F.lit(0.0), F.lit(base_f) - c("temp"))
+                + c("cool") * F.greatest(F.lit(0.0), c("temp") - F.lit(base_f)))
+    source = F.when(c("demand").isNotNull(), "measured").when(estimate.isNotNull() & c("temp").isNotNull(), "estimated")
+    return rd.join(fit, "region_id", "left").withColumn("source", F.coalesce(source, F.lit("missing"))).select(
+        "region_id", "date", c("temp").alias("temp_f"),
+        F.when(c("source") == "measured", c("demand")).when(c("source") == "estimated", estimate).alias("demand_mwh"),
+        "source", F.when(c("source") == "estimated", c("rmse")).alias("error_mwh"))
+
+
 def balance_point_temperature(joined: DataFrame, low_f: float = 40.0, high_f: float = 80.0,
                               step_f: float = 0.5, min_days: int = 4,
                               tie_tol: float = 1e-9) -> DataFrame:

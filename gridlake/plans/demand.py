@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridlake.functions.text import fold_name
 from gridlake.operators import demand
 from gridlake.plans.common import date_span
+from gridlake.session import fresh_folder
 from gridlake.sources.tables import read_table
 
 # Current readings (latest fetch per respondent and period, copies once) with the
@@ -86,20 +85,48 @@ FROM city_regions GROUP BY region_id"""
 def city_name_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Map names that differ from the weather city list only by case, white space or
     Unicode form, with the city they mean."""
-    m = read_table(spark, root, "city_regions")
-    c = read_table(spark, root, "cities")
-    exact = m.join(c.select("city"), "city", "left_anti")
-    keyed = exact.withColumn("k", fold_name("city"))
-    cities = c.select(F.col("city").alias("weather_city"), fold_name("city").alias("k"))
-    return keyed.join(cities, "k", "inner").select(
-        F.col("city").alias("map_city"), "weather_city", "region_id")
+    return demand.name_mismatches(read_table(spark, root, "city_regions"), read_table(spark, root, "cities"))
 
 
 CITY_NAME_MISMATCHES_SQL = """SELECT m.city AS map_city, c.city AS weather_city, m.region_id
-FROM city_regions m JOIN cities c ON lower(nfc_normalize(trim(m.city))) = lower(nfc_normalize(trim(c.city)))
+FROM city_regions m JOIN (SELECT lower(nfc_normalize(trim(city))) AS name, min(city) AS city FROM cities GROUP BY ALL) c
+ ON lower(nfc_normalize(trim(m.city))) = c.name
 WHERE m.city NOT IN (SELECT city FROM cities)"""
 
 
+def energy_remap(spark: SparkSession, root: str) -> DataFrame:
+    """The landed demand history under today's city map, in the weather feed's spelling.
+
+    A city that moved to another region, or was misspelt in the map, so gets one history that joins
+    with its weather. The restated layer is written by date to a folder of its own.
+    """
+    landed = read_table(spark, root, "raw_energy").unionByName(read_table(spark, root, "energy_relandings"))
+    current = demand.respelt_map(read_table(spark, root, "city_regions"), read_table(spark, root, "cities"))
+    return restate(landed, current, fresh_folder(spark, "restated-energy"))
+
+
+def restate(landed: DataFrame, city_regions: DataFrame, path: str) -> DataFrame:
+    """Write the restated history to ``path``, partitioned by date, and read it back.
+
+    The folder must be new: readers keep the former restatement until they turn to this one, and a
+    date that no longer has rows leaves nothing behind.
+    """
+    rows = demand.restated_history(landed, city_regions)
+    rows.hint("rebalance", "date").write.partitionBy("date").parquet(path)
+    return landed.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+ENERGY_REMAP_SQL = f"""WITH renamed AS ({CITY_NAME_MISMATCHES_SQL}),
+map AS (SELECT DISTINCT coalesce(r.weather_city, m.city) AS city, m.region_id
+ FROM city_regions m LEFT JOIN renamed r ON r.map_city = m.city),
+landed AS (SELECT * FROM raw_energy UNION ALL SELECT * FROM energy_relandings),
+latest AS (SELECT * FROM landed WHERE avg_demand_mwh IS NOT NULL
+ QUALIFY row_number() OVER (PARTITION BY region_id, date ORDER BY ingested_at DESC, city) = 1)
+SELECT m.city, m.region_id, l.date::DATE AS date, l.avg_demand_mwh, l.max_demand_mwh, l.min_demand_mwh,
+ l.hours_collected::INT AS hours_collected, l.ingested_at
+FROM map m JOIN latest l ON l.region_id = m.region_id"""
+
+
 def readings_span(spark: SparkSession, root: str) -> tuple:
     r = read_table(spark, root, "demand_readings")
     return date_span((r, demand.period_date()))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake.operators import models, reports
 from gridlake.operators.curate import clean_weather
 from gridlake.plans.common import (BAND_SQL, JOINED_SQL, LABEL_SQL, RANGE_SQL, SEASON_SQL,
-                                   joined_rows, sql_mean, sql_round_mean,
+                                   joined_rows, raw_date_span, sql_mean, sql_round_mean,
                                    sql_round_value)
 from gridlake.sources.tables import read_table
 
@@ -204,6 +204,12 @@ def demand_temperature_model(spark: SparkSession, root: str) -> DataFrame:
     return models.demand_temperature_model(joined_rows(spark, root))
 
 
+def demand_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Each region's daily demand over the whole landed span, holes filled from temperature."""
+    return models.demand_gap_fill(*[read_table(spark, root, n) for n in ("raw_weather", "raw_energy", "city_regions")],
+                                  *raw_date_span(spark, root))
+
+
 def balance_point_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Per region: the temperature at which demand is lowest (two-sided linear fit)."""
     return models.balance_point_temperature(joined_rows(spark, root))
