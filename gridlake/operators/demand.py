@@ -47,20 +47,21 @@ def decode_demand(readings: DataFrame) -> DataFrame:
                     "value", "fetched_at"))
 
 
-def current_readings(readings: DataFrame) -> DataFrame:
+def current_readings(readings: DataFrame, *within: str) -> DataFrame:
     """For each respondent and period, the row(s) of the latest fetch, repeats once.
 
     One aggregation per respondent, period and type keeps the latest fetch's value.
     Its map-side partial aggregation collapses exact copies and superseded fetches
     before anything is shuffled, so an hour fetched or copied very many times never
     piles up in one task. A window over the (tiny) per-type rows then keeps the types
-    present at the hour's latest fetch.
+    present at the hour's latest fetch. With ``within`` columns, the latest fetch is the
+    latest of each of their values.
     """
     keyed = readings.withColumn("date", period_date())
-    per_type = keyed.groupBy("respondent", "date", "period", "type").agg(
+    per_type = keyed.groupBy("respondent", "date", "period", "type", *within).agg(
         F.max("fetched_at").alias("fetched_at"),
         F.max_by("value", "fetched_at").alias("value"))
-    latest = F.max("fetched_at").over(Window.partitionBy("respondent", "date", "period"))
+    latest = F.max("fetched_at").over(Window.partitionBy("respondent", "date", "period", *within))
     return (per_type.withColumn("_latest", latest)
             .where(F.col("fetched_at") == F.col("_latest")).drop("_latest"))
 
@@ -81,8 +82,8 @@ def hourly_to_daily(readings: DataFrame, with_ingested_at: bool = False) -> Data
     return daily_figures(current_readings(readings), with_ingested_at)
 
 
-def daily_figures(current: DataFrame, with_ingested_at: bool = False) -> DataFrame:
-    """The figures of ``hourly_to_daily`` from readings that are all current."""
+def daily_figures(current: DataFrame, with_ingested_at: bool = False, within: tuple[str, ...] = ()) -> DataFrame:
+    """The figures of ``hourly_to_daily`` from readings that are all current, for each value of ``within``."""
     cur = current.withColumn("v", decimal_text("value"))
     aggs = [round_half_even(F.avg("v"), 2).alias("avg_demand_mwh"),
             F.max("v").cast("double").alias("max_demand_mwh"),
@@ -90,10 +91,33 @@ def daily_figures(current: DataFrame, with_ingested_at: bool = False) -> DataFra
             F.count("v").cast("int").alias("hours_collected")]
     if with_ingested_at:
         aggs.append(F.max("fetched_at").alias("ingested_at"))
-    out = cur.groupBy(F.col("respondent").alias("region_id"), "date").agg(*aggs)
+    out = cur.groupBy(F.col("respondent").alias("region_id"), "date", *within).agg(*aggs)
     return out.where(F.col("date").isNotNull())
 
 
+def demand_versions(readings: DataFrame) -> DataFrame:
+    """Every version of the daily figures, with the first and last UTC day on which it was the known one.
+
+    An hour's reading counts from the day it was fetched to the day before a later fetch. It is
+    copied to those days of that span on which anything of its region-day was fetched, since the
+    figures can change on no other. ``known_until`` is null for the versions that still hold.
+    """
+    c = F.col
+    fetched = readings.where(period_date().isNotNull()).withColumn("known_from", F.to_date("fetched_at"))
+    later = (Window.partitionBy("respondent", "date", "period").orderBy(F.unix_date("known_from"))
+             .rangeBetween(1, Window.unboundedFollowing))
+    fetches = F.collect_set("known_from").over(Window.partitionBy("respondent", "date"))
+    spans = current_readings(fetched, "known_from").withColumn("replaced", F.min("known_from").over(later)) \
+        .withColumn("fetches", fetches)
+    holds = F.filter("fetches", lambda d: (d >= c("known_from")) & (c("replaced").isNull() | (d < c("replaced"))))
+    known = daily_figures(spans.withColumn("known_from", F.explode(holds)), within=("known_from",))
+    history = Window.partitionBy("region_id", "date").orderBy("known_from")
+    figures = F.struct(*FIGURES)
+    changed = known.withColumn("same", figures.eqNullSafe(F.lag(figures).over(history))).where(~c("same"))
+    return changed.select("region_id", "date", "known_from",
+                          F.date_sub(F.lead("known_from").over(history), 1).alias("known_until"), *FIGURES)
+
+
 def region_fanout(daily: DataFrame, city_regions: DataFrame) -> DataFrame:
     """Copy each region-day's figures, undivided, to every city mapped to the region.
 

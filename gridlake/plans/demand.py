@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators import demand
-from gridlake.plans.common import date_span
+from gridlake.plans.common import date_span, sql_round_mean
+from gridlake.plans.lake import upsert_by_month
 from gridlake.session import fresh_folder
 from gridlake.sources.tables import read_table
 
@@ -53,6 +54,41 @@ def hourly_to_daily(spark: SparkSession, root: str) -> DataFrame:
 HOURLY_TO_DAILY_SQL = f"WITH {CURRENT_SQL},\n{DAILY_SQL}\nSELECT * FROM daily"
 
 
+def demand_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version that the daily demand figures have had, kept in a table of its own."""
+    readings, path = read_table(spark, root, "demand_readings"), fresh_folder(spark, "demand-versions")
+    return keep_versions(readings, readings, path)
+
+
+def keep_versions(new: DataFrame, readings: DataFrame, path: str) -> DataFrame:
+    """Bring the table of versions at ``path`` up to date with ``new`` readings, and return it.
+
+    ``readings`` holds all readings, the new ones included. Only region-days with new readings are
+    worked out again, and only their months are written; their earlier versions come out as they were.
+    """
+    touched = new.select("respondent", demand.period_date().alias("date")).where("date is not null").distinct()
+    history = readings.withColumn("date", demand.period_date()).join(touched, ["respondent", "date"], "left_semi")
+    rows = demand.demand_versions(history.select(readings.columns))
+    upsert_by_month(rows, path, touched.withColumnRenamed("respondent", "region_id"), ["region_id", "date"],
+                    day="date", partition="month")
+    return new.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+DEMAND_VERSIONS_SQL = r"""WITH r AS (
+ SELECT DISTINCT respondent, period, type, fetched_at, value, try_strptime(period, '%Y-%m-%dT%H')::DATE AS date FROM demand_readings),
+days AS (SELECT DISTINCT respondent, date, fetched_at::DATE AS known_from FROM r WHERE date IS NOT NULL),
+known AS (SELECT d.*, r.period, r.value FROM days d JOIN r ON r.respondent = d.respondent AND r.date = d.date AND r.fetched_at::DATE <= d.known_from
+ QUALIFY r.fetched_at = max(r.fetched_at) OVER (PARTITION BY d.respondent, d.date, d.known_from, r.period)),
+vals AS (SELECT *, CASE WHEN regexp_full_match(regexp_replace(value, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')
+  THEN regexp_replace(value, '^\s+|\s+$', '', 'g')::DECIMAL(30,10) END AS v FROM known),
+figures AS (SELECT respondent AS region_id, date, known_from, """ + f"""{sql_round_mean("v", 2, half_even=True)} AS avg_demand_mwh,
+  max(v)::DOUBLE AS max_demand_mwh, min(v)::DOUBLE AS min_demand_mwh, count(v)::INT AS hours_collected FROM vals GROUP BY ALL),
+changed AS (SELECT * FROM figures QUALIFY row(avg_demand_mwh, max_demand_mwh, min_demand_mwh, hours_collected)
+ IS DISTINCT FROM lag(row(avg_demand_mwh, max_demand_mwh, min_demand_mwh, hours_collected)) OVER (PARTITION BY region_id, date ORDER BY known_from))
+SELECT region_id, date, known_from, lead(known_from) OVER (PARTITION BY region_id, date ORDER BY known_from) - 1 AS known_until,
+ avg_demand_mwh, max_demand_mwh, min_demand_mwh, hours_collected FROM changed"""
+
+
 def region_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Each region-day's figures copied, undivided, to every mapped city."""
     daily = demand.hourly_to_daily(read_table(spark, root, "demand_readings"))

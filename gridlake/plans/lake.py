@@ -110,20 +110,21 @@ def landed_days(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
     return files.select(F.make_date("year", "month", "day").cast("string").alias("date")).distinct()
 
 
-def upsert_by_month(rows: DataFrame, path: str, runs: DataFrame, key: str) -> None:
-    """Add ``rows`` of runs to a table in monthly partitions of ``run_date``.
+def upsert_by_month(rows: DataFrame, path: str, runs: DataFrame, key: str | list[str], day: str = "run_date",
+                    partition: str = "run_month") -> None:
+    """Add ``rows`` of runs, or of other units with a ``day``, to a table in monthly partitions.
 
     They take the place of all stored rows that share a ``key`` with ``runs``. Only the months of
     ``runs`` are read and written; the merged rows are staged, because a job may not overwrite a
     partition that it is reading.
     """
-    spark, month = rows.sparkSession, F.date_format("run_date", "yyyy-MM")
-    rows = rows.withColumn("run_month", month)
+    spark, month = rows.sparkSession, F.date_format(day, "yyyy-MM")
+    rows = rows.withColumn(partition, month)
     if path_exists(spark, path):
         months = [r[0] for r in runs.select(month).distinct().collect()]
-        stored = spark.read.schema(rows.schema).parquet(path).where(F.col("run_month").isin(months))
+        stored = spark.read.schema(rows.schema).parquet(path).where(F.col(partition).isin(months))
         rows = rows.unionByName(stored.join(runs.select(key).distinct(), key, "left_anti").select(rows.columns))
-    write_partitioned(settle(rows, "run-rows"), path, "run_month")
+    write_partitioned(settle(rows, "run-rows"), path, partition)
 
 
 def write_partitioned(df: DataFrame, path: str, key: str) -> None:

@@ -1,4 +1,4 @@
-"""Restated demand history and filled gaps, on small feeds made up for these tests."""
+"""Restated demand history, its versions and filled gaps, on small feeds made up for these tests."""
 
 import datetime as dt
 
@@ -6,7 +6,7 @@ import pytest
 
 from gridlake import schemas
 from gridlake.operators import demand, models
-from gridlake.plans.demand import restate
+from gridlake.plans.demand import keep_versions, restate
 
 
 def energy(spark, rows):
@@ -56,3 +56,25 @@ def test_empty_feeds_give_no_days(spark):
     empty = [spark.createDataFrame([], s) for s in (schemas.RAW_WEATHER, schemas.RAW_ENERGY)]
     regions = spark.createDataFrame([("a", "R")], "city string, region_id string")
     assert models.demand_gap_fill(*empty, regions, None, None).count() == 0
+
+
+def readings(spark, rows):
+    """Readings of region R from (period, value, fetch time)."""
+    return spark.createDataFrame([("R", p, "D", v, "megawatthours", dt.datetime.fromisoformat(t)) for p, v, t in rows],
+                                 schemas.DEMAND_READINGS)
+
+
+def test_versions_close_when_later_readings_arrive(spark, scratch):
+    first = readings(spark, [("2024-01-01T00", "10", "2024-01-02T05:00"), ("2024-01-01T01", "20", "2024-01-02T05:00"),
+                             ("2024-01-01T00", "10", "2024-01-03T05:00"), ("2024-01-05T00", None, "2024-01-06T05:00"),
+                             ("nonsense", "1", "2024-01-06T05:00")])
+    new = readings(spark, [("2024-01-01T00", "30", "2024-01-04T05:00"), ("2024-01-01T00", "10", "2024-01-09T05:00"),
+                           ("2024-01-01T00", "10", "2024-01-09T05:00")])
+    path = f"{scratch}/versions"
+    shown = lambda df: sorted((r.date.day, r.known_from.day, r.known_until and r.known_until.day, r.avg_demand_mwh, r.hours_collected)
+                              for r in df.collect())
+    assert shown(keep_versions(first, first, path)) == [(1, 2, None, 15.0, 2), (5, 6, None, None, 0)]
+    both = first.unionByName(new)
+    expected = [(1, 2, 3, 15.0, 2), (1, 4, 8, 25.0, 2), (1, 9, None, 15.0, 2), (5, 6, None, None, 0)]
+    assert shown(keep_versions(new, both, path)) == expected
+    assert shown(keep_versions(new, both, path)) == expected
