@@ -136,3 +136,10 @@ def test_braces_and_quotes_in_texts_lose_no_record(spark, scratch):
     back = raw_json.read_landed(spark, f"{scratch}/raw", "energy", mixed=True).collect()
     assert sorted((r.city, r.avg_demand_mwh) for r in back) == sorted((r["city"], float(r["avg_demand_mwh"])) for r in rows)
     assert raw_json.broken_records(spark, f"{scratch}/raw", "energy").count() == 0
+
+
+def test_landed_json_is_compressed(spark, scratch):
+    raw_json.write_raw_json(energy(spark, [("a", "2024-01-01", 1.5)]), f"{scratch}/raw")
+    names = [n for _, _, files in os.walk(f"{scratch}/raw") for n in files if n.startswith("part-")]
+    assert names and all(n.endswith(".json.gz") for n in names)
+    assert [r["city"] for r in raw_json.read_landed(spark, f"{scratch}/raw", "energy", mixed=True).collect()] == ["a"]
