@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridlake import schemas
 from gridlake.functions.dates import parse_date
-from gridlake.plans.curate import HardCheckFailed, curate_range_job
+from gridlake.plans.curate import HardCheckFailed, curate_range_job, stage_by_date
 from gridlake.sources import curated as curated_io
 from gridlake.sources import raw_json
 from gridlake.sources.tables import read_table
@@ -143,3 +143,13 @@ def test_landed_json_is_compressed(spark, scratch):
     names = [n for _, _, files in os.walk(f"{scratch}/raw") for n in files if n.startswith("part-")]
     assert names and all(n.endswith(".json.gz") for n in names)
     assert [r["city"] for r in raw_json.read_landed(spark, f"{scratch}/raw", "energy", mixed=True).collect()] == ["a"]
+
+
+def test_staged_rows_keep_each_date_in_one_file(spark, scratch):
+    days = [f"2024-01-{d:02d}" for d in range(1, 29)]
+    cities = [f"c{i}" for i in range(40)]
+    weather = spark.createDataFrame([(c, d, 60.0, 40.0, 50.0, 0.0, 5.0, "2024-02-01") for c in cities for d in days], schemas.RAW_WEATHER)
+    rows = stage_by_date(weather, energy(spark, [(c, d, 1.0) for c in cities for d in days]), CLOCK)
+    files = rows.select("date", F.input_file_name().alias("file")).groupBy("date").agg(
+        F.count_distinct("file").alias("files"), F.count("*").alias("n")).collect()
+    assert len(files) == 28 and {(r["files"], r["n"]) for r in files} == {(1, 40)}
