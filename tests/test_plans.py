@@ -2,7 +2,9 @@
 
 import os
 
+from gridlake.operators import quality, repair
 from gridlake.plans import common, curation, demand, reports
+from gridlake.sources.tables import read_table
 
 
 def plan_of(df):
@@ -43,3 +45,9 @@ def test_models_join_the_feeds_once(spark, data_dir):
                reports.demand_forecast_backtest, reports.weather_adjusted_trend):
         files = fn(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
         assert files and all("region-days" in f for f in files)
+
+
+def test_landed_records_are_judged_with_two_shuffles(spark, data_dir):
+    energy = read_table(spark, os.path.join(data_dir, "sf0.001"), "raw_energy")
+    judged = repair.judge_records(energy, "avg_demand_mwh", quality.implausible_demand())
+    assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
