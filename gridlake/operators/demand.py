@@ -152,13 +152,14 @@ def restated_history(landed: DataFrame, city_regions: DataFrame) -> DataFrame:
     """All landed demand as if every landing had used the given city map.
 
     A region-day's figures are those of its latest landing (within it, of the city that comes
-    first by code point), copied to every city the map gives the region now. Two aggregations pick
-    them, so the many landed copies of a region-day shrink before they are shuffled.
+    first by code point), copied to every city the map gives the region now. Landings are dealt by
+    region, date and city first, so no task sorts more than its share, however large the files are;
+    two aggregations then pick the figures.
     """
     record = F.struct(*FIGURES, "ingested_at").alias("record")
     latest = (landed.where(F.col("avg_demand_mwh").isNotNull())
               .select("region_id", parse_date("date").alias("date"), "ingested_at", "city", record)
-              .where(F.col("date").isNotNull())
+              .where(F.col("date").isNotNull()).repartition("region_id", "date", "city")
               .groupBy("region_id", "date", "ingested_at").agg(F.min_by("record", "city").alias("record"))
               .groupBy("region_id", "date").agg(F.max_by("record", "ingested_at").alias("record")))
     return region_fanout(latest.select("region_id", "date", "record.*"), city_regions)

@@ -2,6 +2,7 @@
 
 import os
 
+from gridlake.operators import demand as operators
 from gridlake.operators import quality, repair
 from gridlake.plans import common, curation, demand, reports
 from gridlake.sources.tables import read_table
@@ -47,6 +48,14 @@ def test_models_join_the_feeds_once(spark, data_dir):
         assert files and all("region-days" in f for f in files)
 
 
+def test_large_files_are_dealt_before_they_are_aggregated(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    energy = read_table(spark, root, "raw_energy")
+    for df in (operators.restated_history(energy, read_table(spark, root, "city_regions")),):
+        p = df._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" not in p.split("REPARTITION_BY_COL")[1].split("Exchange")[0]
+
+
 def test_landed_records_are_judged_with_two_shuffles(spark, data_dir):
     energy = read_table(spark, os.path.join(data_dir, "sf0.001"), "raw_energy")
     judged = repair.judge_records(energy, "avg_demand_mwh", quality.implausible_demand())
