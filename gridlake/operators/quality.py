@@ -123,7 +123,8 @@ def stage_counts_by_key(raw_weather: DataFrame, raw_energy: DataFrame, min_rows:
     """``stage_counts`` straight from the raw feeds, without building the joined rows.
 
     A city-day joins as many rows as its usable weather records times its usable energy records,
-    so one grouped count of both feeds gives all four figures.
+    so one grouped count of both feeds gives all four figures. Rows are dealt by city-day before
+    they are counted: a task that reads a large file would otherwise hold a counter for each of its city-days.
     """
     usable_w, usable_e = F.col("temp_mean_f").isNotNull(), F.col("avg_demand_mwh").isNotNull()
     none = F.lit(0)
@@ -131,7 +132,7 @@ def stage_counts_by_key(raw_weather: DataFrame, raw_energy: DataFrame, min_rows:
                               none.alias("ue"), none.alias("short")) \
         .unionByName(raw_energy.select("city", "date", none.alias("w"), F.lit(1).alias("e"), none.alias("uw"), usable_e.cast("int").alias("ue"),
                                        F.coalesce((usable_e & _short_day()).cast("int"), none).alias("short")))
-    keyed = seen.groupBy("city", "date").agg(*[F.sum(c).alias(c) for c in ("w", "e", "uw", "ue", "short")])
+    keyed = seen.repartition("city", "date").groupBy("city", "date").agg(*[F.sum(c).alias(c) for c in ("w", "e", "uw", "ue", "short")])
     known = F.when(F.col("city").isNotNull() & F.col("date").isNotNull(), F.col("uw")).otherwise(0)
     dated = keyed.groupBy(parse_date("date").alias("date")).agg(
         F.sum("w").alias("w"), F.sum("e").alias("e"), F.sum(known * F.col("ue")).alias("joined"), F.sum(known * F.col("short")).alias("short"))

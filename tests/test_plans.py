@@ -51,7 +51,7 @@ def test_models_join_the_feeds_once(spark, data_dir):
 def test_large_files_are_dealt_before_they_are_aggregated(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     energy = read_table(spark, root, "raw_energy")
-    for df in (operators.restated_history(energy, read_table(spark, root, "city_regions")),):
+    for df in (curation.stage_counts(spark, root), operators.restated_history(energy, read_table(spark, root, "city_regions"))):
         p = df._jdf.queryExecution().executedPlan().toString()
         assert "Aggregate" not in p.split("REPARTITION_BY_COL")[1].split("Exchange")[0]
 
