@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridlake import schemas
 from gridlake.operators import demand
 from gridlake.plans.lake import write_partitioned
+from gridlake.streaming import batch_size
 
 FIGURES = ["avg_demand_mwh", "max_demand_mwh", "min_demand_mwh", "hours_collected"]
 OUTPUT = """region_id string, date date, avg_demand_mwh double, max_demand_mwh double,
@@ -43,11 +44,11 @@ def _batch_writer(out_path: str):
 
 
 def start_demand_rollup(spark: SparkSession, source_path: str, out_path: str,
-                        checkpoint_path: str, files_per_batch: int = 1,
+                        checkpoint_path: str, files_per_batch: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Start the rollup stream over the Parquet files arriving in ``source_path``."""
     stream = (spark.readStream.schema(schemas.DEMAND_READINGS)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_path))
+              .options(**batch_size(files_per_batch)).parquet(source_path))
     writer = (_latest_by_hour(stream).writeStream.outputMode("update").foreachBatch(_batch_writer(out_path))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -62,7 +63,7 @@ def read_rollup(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def run_demand_rollup(spark: SparkSession, source_path: str, out_path: str,
-                      checkpoint_path: str, files_per_batch: int = 1) -> DataFrame:
+                      checkpoint_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Process everything available now, then return the region-day table."""
     q = start_demand_rollup(spark, source_path, out_path, checkpoint_path, files_per_batch)
     q.awaitTermination()

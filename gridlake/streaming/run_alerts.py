@@ -18,6 +18,7 @@ from gridlake import schemas
 from gridlake.operators import runs
 from gridlake.plans.lake import path_exists, write_partitioned
 from gridlake.sources.staging import settle
+from gridlake.streaming import batch_size
 
 FEEDS = 2
 # The batch id that alerts raised at the end of the input stand under.
@@ -52,10 +53,10 @@ def _batch_writer(out_path: str):
 
 
 def start_run_alerts(spark: SparkSession, source_path: str, out_path: str,
-                     checkpoint_path: str, files_per_batch: int = 1,
+                     checkpoint_path: str, files_per_batch: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
     stream = (spark.readStream.schema(schemas.FEED_RUNS)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_path)
+              .options(**batch_size(files_per_batch)).parquet(source_path)
               .where(F.col("trigger") == "scheduled"))
     writer = stream.writeStream.foreachBatch(_batch_writer(out_path)).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -85,7 +86,7 @@ def read_alerts(spark: SparkSession, out_path: str, keep_batch: bool = False) ->
 
 
 def run_run_alerts(spark: SparkSession, source_path: str, out_path: str,
-                   checkpoint_path: str, files_per_batch: int = 1, input_ended: bool = False) -> DataFrame:
+                   checkpoint_path: str, files_per_batch: int | None = None, input_ended: bool = False) -> DataFrame:
     """Process everything available now, then return every alert emitted.
 
     With ``input_ended`` no more rows will come, so runs with a single feed row are judged too.

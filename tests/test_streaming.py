@@ -93,3 +93,10 @@ def test_weather_landing_stream_clears_a_date_that_lost_its_records(spark, scrat
         assert len(got) == landed
     want = weather.weather_records(spark.createDataFrame(rows, schemas.WEATHER_BODIES)).collect()
     assert list(map(tuple, got)) == list(map(tuple, want))
+
+
+def test_small_files_share_a_micro_batch(spark, data_dir, scratch):
+    r = read_table(spark, os.path.join(data_dir, "sf0.001"), "demand_readings")
+    _arrive(r, "fetched_at", f"{scratch}/src", 3)
+    demand_rollup.run_demand_rollup(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck")
+    assert spark.read.parquet(f"{scratch}/out/table").select("batch_id").distinct().count() == 1
