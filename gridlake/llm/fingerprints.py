@@ -7,8 +7,9 @@ touches, and two texts share the digests of what they have in common, wherever i
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +50,8 @@ def chunk_ends(data: bytes) -> list[int]:
     return ends
 
 
+# A version of one row is often the text of the next.
+@lru_cache(maxsize=64)
 def fingerprint(text: str | None) -> str:
     """The sorted set of the text's chunks, each as eight hex digits of digest and two of length."""
     data = (text or "").encode("utf-8", "surrogatepass")
@@ -71,20 +74,9 @@ def containment(part: str, whole: str) -> float:
     return weigh(a & b) / weigh(a)
 
 
-def compared(versions: pd.Series) -> pd.DataFrame:
-    known: dict[str, str] = {}
-    out = []
-    for texts in versions:
-        prints = []
-        for text in texts:
-            text = text or ""
-            if text not in known:
-                if len(known) > 64:
-                    known.clear()
-                known[text] = fingerprint(text)
-            prints.append(known[text])
-        out.append((prints, [containment(prints[0], p) for p in prints[1:]]))
-    return pd.DataFrame(out, columns=["fingerprints", "near"])
+def compared(texts: list[str | None]) -> tuple[list[str], list[float]]:
+    prints = [fingerprint(text or "") for text in texts]
+    return prints, [containment(prints[0], p) for p in prints[1:]]
 
 
 def compare_versions(first: Column, *others: Column) -> Column:
@@ -92,5 +84,9 @@ def compare_versions(first: Column, *others: Column) -> Column:
 
     A struct of ``fingerprints`` (the first text's, then the others') and ``near`` (0 to 1, for
     each other version). A null text counts as the empty one, whose fingerprint is empty.
+
+    Arrow would send ten thousand rows of whole texts at once; rows are sent by the hundred
+    instead, so a task's memory hardly depends on how long its texts are.
     """
-    return F.pandas_udf(compared, "fingerprints array<string>, near array<double>")(F.array(first, *others))
+    compare = F.udf(compared, "fingerprints array<string>, near array<double>", useArrow=False)
+    return compare(F.array(first, *others))

@@ -49,6 +49,12 @@ def test_compared_versions(spark):
     assert near == [0.0, 1.0, 0.0]
 
 
+def test_versions_are_not_sent_in_large_batches(spark):
+    rows = spark.range(3).select(F.col("id").cast("string").alias("a"))
+    plan = rows.select(fingerprints.compare_versions(F.col("a"), F.col("a")))._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 # conversations
 
 def test_conversations_read_back_exactly(spark):
