@@ -49,6 +49,12 @@ def test_raw_json_scan_reads_arrays_and_lines_with_text_numbers(spark, scratch):
     assert back["y"].hours_collected == 24 and back["y"].day == "02" and back["a"].avg_demand_mwh == 1.5
 
 
+def test_mixed_scan_parses_each_record_once(spark, scratch):
+    raw_json.write_raw_json(energy(spark, [("a", "2024-01-01", 1.5)]), f"{scratch}/raw")
+    plan = raw_json.read_landed(spark, f"{scratch}/raw", "energy", mixed=True)._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("from_json(") == 1
+
+
 def test_incremental_scan_prunes_partitions_and_tolerates_gaps(spark, scratch):
     path = f"{scratch}/raw"
     raw_json.write_raw_json(energy(spark, [("a", f"2024-01-{d:02d}", 1.0) for d in (1, 2, 5, 9)]), path)
