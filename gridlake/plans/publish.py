@@ -38,7 +38,7 @@ def publish_reports(curated: DataFrame, folder: str) -> DataFrame:
     for report, period, temp, demand, category in PUBLISHED:
         rows = report(curated)
         path = f"{folder}/{report.__name__}"
-        rows.write.parquet(path)
+        rows.write.option("compression", "zstd").parquet(path)
         parts.append(spark.read.schema(rows.schema).parquet(path).select(
             F.lit(report.__name__).alias("report"), "city",
             (F.col(period).cast("string") if period else F.lit("all")).alias("period"),
